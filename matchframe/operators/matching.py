@@ -135,11 +135,16 @@ def shortfall_from_coverage(needs: DataFrame, coverage: DataFrame) -> DataFrame:
     )
 
 
+def skill_shortfall_rows(db: Tables) -> DataFrame:
+    """Unsorted skill shortfalls, for reports that aggregate them further."""
+    coverage = skill_coverage(db, valid_pairs(db.volunteer_application))
+    return shortfall_from_coverage(skill_needs(db), coverage)
+
+
 def skill_shortfall(db: Tables) -> DataFrame:
     """Head-count needed per skill minus distinct valid applicants holding it,
     where positive.  One volunteer counts towards every skill they hold."""
-    coverage = skill_coverage(db, valid_pairs(db.volunteer_application))
-    return shortfall_from_coverage(skill_needs(db), coverage).orderBy("request_id", "skill_name", "min_need")
+    return skill_shortfall_rows(db).orderBy("request_id", "skill_name", "min_need")
 
 
 def eligible_pairs(db: Tables, requests: DataFrame | None = None) -> DataFrame:
