@@ -6,9 +6,10 @@ Shapes chosen for scale:
 * Coverage starts from the distinct valid (request, volunteer) pairs and joins
   skills by volunteer, instead of pairing every skill need with every holder
   of the skill.
-* Eligibility joins on (city, skill), so only pairs sharing a skill are ever
-  formed; the skill-less branch pairs skill-less people with skill-less
-  requests of the same city, which is exactly its output.
+* Eligibility joins on (city, skill pair), so only volunteer-request pairs
+  sharing two skills are ever formed; the skill-less branch pairs skill-less
+  people with skill-less requests of the same city, which is exactly its
+  output.
 * Pattern joins (titles against interests) broadcast only an interest
   vocabulary whose size has been counted, and otherwise fall back to exact
   equi-joins (see :mod:`.patterns`).
@@ -137,7 +138,7 @@ def shortfall_from_coverage(needs: DataFrame, coverage: DataFrame) -> DataFrame:
 
 def skill_shortfall_rows(db: Tables) -> DataFrame:
     """Unsorted skill shortfalls, for reports that aggregate them further."""
-    coverage = skill_coverage(db, valid_pairs(db.volunteer_application))
+    coverage = skill_coverage(db, valid_pairs(db.raw("volunteer_application")))
     return shortfall_from_coverage(skill_needs(db), coverage)
 
 
@@ -147,14 +148,31 @@ def skill_shortfall(db: Tables) -> DataFrame:
     return skill_shortfall_rows(db).orderBy("request_id", "skill_name", "min_need")
 
 
+def skill_pairs(holdings: DataFrame, key: str) -> DataFrame:
+    """(key, a, b) for every two distinct skill names a < b held by ``key``.
+
+    The pairs of one holder are built from that holder's own skill set, so
+    their number is bounded by the skill vocabulary, not by the data."""
+    sets = holdings.groupBy(key).agg(F.array_sort(F.collect_set("skill_name")).alias("s"))
+    n = F.size("s")
+    pairs = F.flatten(F.transform(
+        F.sequence(F.lit(1), n),
+        lambda i: F.transform(F.slice("s", i + 1, n), lambda b: F.struct(F.element_at("s", i).alias("a"), b.alias("b"))),
+    ))
+    return sets.select(key, F.explode(pairs).alias("p")).select(key, "p.a", "p.b")
+
+
 def eligible_pairs(db: Tables, requests: DataFrame | None = None) -> DataFrame:
     """(volunteer_id, request_id) for requests located in the volunteer's home
     city that share at least two skills with the volunteer, or where neither
     has a skill.
 
     As in the original query, the home city only has to be in *somebody's*
-    range.  ``requests`` (id column ``request_id``) restricts the candidate
-    requests, so a caller's filter runs before the pairing joins.
+    range.  Two skills are shared exactly when a pair of skills is shared, so
+    volunteers and requests each emit their skill pairs and meet on
+    (city, skill pair): only pairs that qualify are ever formed, instead of
+    every pair sharing a single skill.  ``requests`` (id column
+    ``request_id``) restricts the candidate requests before any pairing.
     """
     range_cities = db.volunteer_range.filter(F.col("city_id").isNotNull()).select("city_id").distinct()
     vols = (
@@ -172,12 +190,10 @@ def eligible_pairs(db: Tables, requests: DataFrame | None = None) -> DataFrame:
     r_skills = db.request_skill.select("request_id", "skill_name").distinct()
 
     shared = (
-        vols.join(v_skills, "volunteer_id")
-        .join(located.join(r_skills, "request_id"), ["city_id", "skill_name"])
-        .groupBy("volunteer_id", "request_id")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .filter(F.col("shared") >= 2)
+        vols.join(skill_pairs(v_skills, "volunteer_id"), "volunteer_id")
+        .join(located.join(skill_pairs(r_skills, "request_id"), "request_id"), ["city_id", "a", "b"])
         .select("volunteer_id", "request_id")
+        .distinct()
     )
     skill_less = (
         vols.join(v_skills, "volunteer_id", "left_anti")

@@ -49,7 +49,7 @@ def request_fulfilment(db: Tables) -> DataFrame:
     """Per request: head-count, applications, distinct valid applicants, open
     places (negative when oversubscribed) and skill shortfalls."""
     apps = db.volunteer_application.groupBy("request_id").agg(F.count(F.lit(1)).alias("applications"))
-    applicants = valid_pairs(db.volunteer_application).groupBy("request_id").agg(
+    applicants = valid_pairs(db.raw("volunteer_application")).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("valid_applicants")
     )
     short = skill_shortfall_rows(db).groupBy("request_id").agg(
