@@ -256,6 +256,10 @@ def column_violations(spark, tables_dir) -> DataFrame:
     return validation.column_violations(load(spark, tables_dir))
 
 
+def vocabulary_mismatches(spark, tables_dir) -> DataFrame:
+    return validation.vocabulary_mismatches(load(spark, tables_dir))
+
+
 def validate_personal_ids(spark, tables_dir) -> DataFrame:
     return validation.validate_personal_ids(load(spark, tables_dir).raw("volunteer"))
 

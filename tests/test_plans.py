@@ -17,7 +17,7 @@ PLANNED = [
     "city_month_activity", "city_report", "request_fulfilment", "skill_supply_demand",
     "unmet_demand_by_city_skill", "volunteer_profile", "beneficiary_report", "urgent_request_candidates",
     "primary_key_violations", "foreign_key_violations", "column_violations", "validate_personal_ids",
-    "application_validity_mismatch",
+    "application_validity_mismatch", "vocabulary_mismatches",
 ]
 
 
