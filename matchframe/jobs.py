@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import matching, overview, reports, scoring, trends, updates, validation
+from .operators import assignment, matching, overview, reports, scoring, trends, updates, validation
 from .plans.analysis_notebook import run_analysis_notebook
 from .plans.report_script import run_report_script
 from .plans.views import register_views
@@ -182,6 +182,10 @@ def top_candidates_documented(spark, tables_dir) -> DataFrame:
     return scoring.top_candidates_documented(load(spark, tables_dir))
 
 
+def capacity_assignment(spark, tables_dir) -> DataFrame:
+    return assignment.capacity_assignment(load(spark, tables_dir))
+
+
 # ----------------------------------------------------------------- trends
 
 def monthly_activity(spark, tables_dir) -> DataFrame:
