@@ -79,7 +79,7 @@ def matched_skill_rows(db: Tables, pairs: DataFrame) -> DataFrame:
 def applicant_skill_matches(db: Tables) -> DataFrame:
     """For each valid application: requested skills the applicant holds.
 
-    As in the original report, a pair that applied k times yields k rows,
+    In the legacy arithmetic kept here, a pair that applied k times yields k rows,
     each with k times its count.  The per-pair repeat count is a window over
     the same (request, volunteer) clustering that the match join uses."""
     apps = (
@@ -167,7 +167,7 @@ def eligible_pairs(db: Tables, requests: DataFrame | None = None) -> DataFrame:
     city that share at least two skills with the volunteer, or where neither
     has a skill.
 
-    As in the original query, the home city only has to be in *somebody's*
+    By the legacy rule kept here, the home city only has to be in *somebody's*
     range.  Two skills are shared exactly when a pair of skills is shared, so
     volunteers and requests each emit their skill pairs and meet on
     (city, skill pair): only pairs that qualify are ever formed, instead of
@@ -228,7 +228,7 @@ def interest_matches(db: Tables, as_of=DEFAULT_AS_OF, broadcast_limit: int = 10_
     """Open requests whose title contains one of the volunteer's interests
     written as lower-case words.
 
-    As in the original query the title is not lower-cased and the alias is
+    By the legacy rule kept here the title is not lower-cased and the alias is
     not recoded.  Titles are tested against the distinct interest phrases
     only; the phrase-to-volunteer expansion is a plain equi-join afterwards.
     """
@@ -279,7 +279,7 @@ def request_interests(db: Tables, broadcast_limit: int = 10_000) -> DataFrame:
     return ilike_join(reqs, "prefix", vocab, "interest_name", broadcast_limit).select("id", "interest_name")
 
 
-# Reference SQL (DuckDB) over the raw tables, with as_of = 2025-06-01.
+# The same results stated in SQL (DuckDB) over the raw tables, with as_of = 2025-06-01.
 
 INTEREST_ASSIGNMENT_CORRECTED_SQL = """
 SELECT CASE WHEN interest_name = 'WorkInATeam' THEN 'WorkInTeam' ELSE interest_name END AS interest_name,

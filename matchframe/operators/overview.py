@@ -169,7 +169,7 @@ def urgent_request_candidates(db: Tables, as_of=DEFAULT_AS_OF, days: int = 7, n:
     )
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# The same results stated in SQL (DuckDB) over the raw tables.
 
 CITY_REPORT_SQL = """
 WITH rl AS (SELECT DISTINCT * FROM request_location), vr AS (SELECT DISTINCT * FROM volunteer_range),

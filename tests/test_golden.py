@@ -103,13 +103,13 @@ def test_monthly_activity_and_correlations(db):
     assert round(corr[("request", 1)], 6) == 0.03871
 
 
-def test_skill_score_original(db):
+def test_skill_score_legacy(db):
     assert rows(scoring.skill_score(db)) == canon(
         [(1, A, 100.0), (1, B, 50.0), (3, B, 100.0), (None, C, 0.0), (None, D, 0.0)]
     )
 
 
-def test_range_score_original(db):
+def test_range_score_legacy(db):
     assert rows(scoring.range_score(db)) == canon(
         [(1, A, 100.0), (1, B, 200.0), (1, C, 50.0), (2, D, 100.0), (3, B, None)]
     )
@@ -122,7 +122,7 @@ def test_travel_and_interest_scores_per_application(db):
     assert interest == sorted([100, 0, 0, 0, 100, 100])
 
 
-def test_match_score_original(db):
+def test_match_score_legacy(db):
     assert rows(scoring.match_score(db)) == canon(
         [(1, A, 95.0375)] + [(1, B, 75.025)] * 4 + [(1, C, None), (2, D, None), (3, B, None)]
     )
