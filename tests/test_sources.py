@@ -70,3 +70,16 @@ def test_relational_ddl_declares_keys_parents_first():
     assert "volunteer_id VARCHAR(15)" in application
     assert "FOREIGN KEY (request_id) REFERENCES request(id)" in application
     assert "PRIMARY KEY (id)" in application
+
+
+def test_create_tables_declares_typed_empty_tables(spark, scratch):
+    from matchframe.sources.catalog import create_tables
+    from matchframe.sources.ingest import append_tables
+
+    db = create_tables(spark, scratch)
+    assert db.raw("volunteer").schema == SCHEMAS["volunteer"] and db.raw("volunteer").count() == 0
+    rows = golden_tables(spark)
+    stats = append_tables(spark, {"city": rows.raw("city").select("name", "id")}, scratch).collect()[0]
+    assert (stats.rows_before, stats.rows_after) == (0, 3)
+    again = create_tables(spark, scratch)
+    assert again.raw("city").count() == 3

@@ -15,9 +15,9 @@ from matchframe.tables import Tables
 from .conftest import canon
 
 
-@pytest.fixture(scope="module")
-def db(spark, data_root):
-    return Tables.read_parquet(spark, f"{data_root}/sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def db(spark, data_root, request):
+    return Tables.read_parquet(spark, f"{data_root}/{request.param}")
 
 
 def write_parts(apps, folder, parts, names):
