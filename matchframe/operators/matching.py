@@ -17,7 +17,7 @@ Shapes chosen for scale:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ..functions import at_midnight, camel_case_phrase, recode_interest, title_interest_prefix
 from ..tables import Tables
@@ -79,9 +79,10 @@ def matched_skill_rows(db: Tables, pairs: DataFrame) -> DataFrame:
 def applicant_skill_matches(db: Tables) -> DataFrame:
     """For each valid application: requested skills the applicant holds.
 
-    In the legacy arithmetic kept here, a pair that applied k times yields k rows,
-    each with k times its count.  The per-pair repeat count is a window over
-    the same (request, volunteer) clustering that the match join uses."""
+    In the legacy arithmetic kept here, a pair that applied k times yields k
+    rows, each with k times its count.  The repeat count is a
+    partial-aggregated count per pair, joined back, so a pair with many
+    repeats never has to fit one window partition."""
     apps = (
         db.volunteer_application.filter(F.col("is_valid"))
         .select("request_id", "volunteer_id")
@@ -89,11 +90,11 @@ def applicant_skill_matches(db: Tables) -> DataFrame:
     )
     vol = db.volunteer.select(F.col("id").alias("volunteer_id"), F.col("name").alias("volunteer_name"))
     apps = apps.join(vol, "volunteer_id")
-    apps = apps.withColumn("k", F.count(F.lit(1)).over(Window.partitionBy("request_id", "volunteer_id")))
-    pairs = apps.select("request_id", "volunteer_id").distinct()
-    m = matched_skill_rows(db, pairs).groupBy("request_id", "volunteer_id").agg(F.count(F.lit(1)).alias("m"))
+    k = apps.groupBy("request_id", "volunteer_id").agg(F.count(F.lit(1)).alias("k"))
+    m = matched_skill_rows(db, k).groupBy("request_id", "volunteer_id").agg(F.count(F.lit(1)).alias("m"))
     return (
-        apps.join(m, ["request_id", "volunteer_id"], "left")
+        apps.join(k, ["request_id", "volunteer_id"])
+        .join(m, ["request_id", "volunteer_id"], "left")
         .select(
             "request_id",
             "volunteer_id",

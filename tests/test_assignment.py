@@ -59,3 +59,26 @@ def test_capacity_and_overlap_are_enforced(spark):
     db = db.with_table("request", req).with_table("volunteer_application", apps)
     got = check(db)
     assert len({v for r, v, _, _ in got if r == 1}) <= 1
+
+
+def test_running_aggregates_match_plain_windows(spark):
+    from pyspark.sql import Window, functions as F
+
+    from matchframe.operators.ordered import number_in_order, running_aggregates
+
+    # One hot key holding most rows, plus a few small keys (made-up values).
+    df = spark.range(0, 20000).select(
+        F.when(F.col("id") % 10 < 8, F.lit(0)).otherwise(F.col("id") % 7).alias("g"),
+        F.col("id"),
+        ((F.col("id") * 7919) % 1000).alias("x"),
+    ).repartition(8)
+    got = running_aggregates(df, ["g"], [F.asc("id")], {
+        "s": ("sum", F.col("x")), "lo": ("min", F.col("x")), "hi": ("max", F.col("x")),
+    })
+    w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = df.select("g", "id", F.sum("x").over(w).alias("s"), F.min("x").over(w).alias("lo"),
+                         F.max("x").over(w).alias("hi"))
+    assert sorted(got.select("g", "id", "s", "lo", "hi").collect()) == sorted(expected.collect())
+    numbered = number_in_order(df, [F.desc("x"), F.asc("id")])
+    ranks = [r.seq for r in numbered.orderBy(F.desc("x"), F.asc("id")).collect()]
+    assert ranks == list(range(1, 20001))
