@@ -23,9 +23,10 @@ from .tables import Tables
 # Reference time of the table snapshot.
 AS_OF = "2025-06-01"
 NOW = "2025-06-01 12:00:00"
-# Relative standard deviation of the approximate distinct counts.
-CITY_APPROX_RSD = 0.01
-MONTH_APPROX_RSD = 0.005
+# Sketch sizes (log2 of buckets) of the approximate distinct counts: about
+# 0.8% and 0.4% relative standard error, for 5% and 2% error bounds.
+CITY_APPROX_LG_K = 14
+MONTH_APPROX_LG_K = 16
 
 
 def load(spark: SparkSession, tables_dir: str) -> Tables:
@@ -71,7 +72,7 @@ def city_stats(spark, tables_dir) -> DataFrame:
 
 
 def city_stats_approx(spark, tables_dir) -> DataFrame:
-    return reports.city_stats(load(spark, tables_dir), approx_rsd=CITY_APPROX_RSD)
+    return reports.city_stats(load(spark, tables_dir), approx_lg_k=CITY_APPROX_LG_K)
 
 
 def city_volunteers(spark, tables_dir) -> DataFrame:
@@ -79,7 +80,7 @@ def city_volunteers(spark, tables_dir) -> DataFrame:
 
 
 def city_volunteers_approx(spark, tables_dir) -> DataFrame:
-    return reports.city_volunteers(load(spark, tables_dir), approx_rsd=CITY_APPROX_RSD)
+    return reports.city_volunteers(load(spark, tables_dir), approx_lg_k=CITY_APPROX_LG_K)
 
 
 def city_hours(spark, tables_dir) -> DataFrame:
@@ -193,7 +194,7 @@ def monthly_activity(spark, tables_dir) -> DataFrame:
 
 
 def monthly_activity_approx(spark, tables_dir) -> DataFrame:
-    return trends.monthly_activity(load(spark, tables_dir), approx_rsd=MONTH_APPROX_RSD)
+    return trends.monthly_activity(load(spark, tables_dir), approx_lg_k=MONTH_APPROX_LG_K)
 
 
 def monthly_correlations(spark, tables_dir) -> DataFrame:
