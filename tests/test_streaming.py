@@ -79,15 +79,21 @@ def test_need_change_stream_equals_batch(spark, db, scratch):
     events = rs.select("request_id", "skill_name", F.col("min_need").alias("old_min_need"),
                        (F.col("value") + 1).alias("new_min_need"), "value")
     source = f"{scratch}/events"
-    for i in range(3):
-        events.filter(F.abs(F.hash("skill_name", "request_id")) % 3 == i).write.parquet(f"{source}/p{i}")
-    events.filter(F.abs(F.hash("skill_name", "request_id")) % 3 == 0).write.parquet(f"{source}/again")
-    stream = (
-        spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(f"{source}/*")
-    )
-    q = start_need_change_stream(stream, db.raw("request"), f"{scratch}/out", f"{scratch}/ckpt",
-                                 event_key=["request_id", "skill_name", "old_min_need", "value"])
-    sa.await_all(q)
+    part = F.abs(F.hash("skill_name", "request_id")) % 3
+
+    def run():
+        stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(f"{source}/*")
+        q = start_need_change_stream(stream, db.raw("request"), f"{scratch}/out", f"{scratch}/ckpt",
+                                     event_key=["request_id", "skill_name", "old_min_need", "value"])
+        sa.await_all(q)
+
+    for i in (0, 1):
+        events.filter(part == i).write.parquet(f"{source}/p{i}")
+    run()
+    # Restart from the checkpoint with the rest of the events and a re-delivery.
+    events.filter(part == 2).write.parquet(f"{source}/p2")
+    events.filter(part == 0).write.parquet(f"{source}/again")
+    run()
     got = canon(need_change_state(spark, f"{scratch}/out").collect())
 
     new_request, _ = apply_need_changes(db.raw("request"), rs, events)
@@ -95,4 +101,3 @@ def test_need_change_stream_equals_batch(spark, db, scratch):
     expected = new_request.join(changed.withColumnRenamed("request_id", "id"), "id", "left_semi").select(
         F.col("id").alias("request_id"), "number_of_volunteers")
     assert got == canon(expected.collect())
-
