@@ -129,17 +129,22 @@ def landed_applications(spark: SparkSession, run: StreamRun) -> DataFrame:
     return spark.read.schema(APPLICATION_SCHEMA).parquet(run.out("landed"))
 
 
-_COVERAGE = T.StructType([
+_SHORTFALL_CHANGES = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("skill_name", T.StringType()),
+    T.StructField("min_need", T.IntegerType()),
     T.StructField("covered", T.LongType()),
+    T.StructField("missing_volunteers", T.LongType()),
+    T.StructField("short", T.BooleanType()),
 ])
 
 
 def start_skill_coverage(apps: DataFrame, db: Tables, run: StreamRun):
     """Per (request, skill): distinct valid applicants holding the skill, as
     applications stream in against the stored skill holdings and needs
-    (stream-static joins)."""
+    (stream-static joins).  Each batch emits the changed shortfalls: every
+    need whose coverage changed, with what is still missing and whether it is
+    still short, so a need that becomes covered visibly leaves."""
     needed = db.request_skill.select("request_id", "skill_name").distinct()
     coverage = (
         apps.filter(F.col("is_valid") & F.col("request_id").isNotNull() & F.col("volunteer_id").isNotNull())
@@ -150,13 +155,24 @@ def start_skill_coverage(apps: DataFrame, db: Tables, run: StreamRun):
         .groupBy("request_id", "skill_name")
         .agg(F.count(F.lit(1)).alias("covered"))
     )
-    return start_changelog(coverage, run.out("coverage"), run.checkpoint("coverage"))
+    needs = skill_needs(db)
+
+    def changed_shortfalls(batch: DataFrame) -> DataFrame:
+        missing = (F.col("min_need") - F.col("covered")).cast("bigint")
+        return needs.join(batch, ["request_id", "skill_name"]).select(
+            "request_id", "skill_name", "min_need", "covered", missing.alias("missing_volunteers"),
+            (missing > 0).alias("short"),
+        )
+
+    return start_changelog(coverage, run.out("coverage"), run.checkpoint("coverage"), transform=changed_shortfalls)
 
 
 def skill_shortfall_state(spark: SparkSession, db: Tables, run: StreamRun) -> DataFrame:
-    """Current skill shortfalls: stored needs against the streamed coverage.
-    A need that became covered is absent."""
-    coverage = current_state(spark, run.out("coverage"), ["request_id", "skill_name"], _COVERAGE)
+    """Current skill shortfalls: the latest change of every need the stream
+    touched, and the stored needs it has not touched yet (nothing covered)."""
+    changes = current_state(spark, run.out("coverage"), ["request_id", "skill_name", "min_need"],
+                            _SHORTFALL_CHANGES)
+    coverage = changes.select("request_id", "skill_name", "covered").distinct()
     return shortfall_from_coverage(skill_needs(db), coverage)
 
 

@@ -16,11 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def start_changelog(aggregate: DataFrame, path: str, checkpoint: str, query_name: str | None = None,
-                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregate in update mode into a changelog folder."""
+                    available_now: bool = True, processing_time: str | None = None,
+                    transform=None) -> StreamingQuery:
+    """Run a streaming aggregate in update mode into a changelog folder.
+    ``transform`` (batch DataFrame -> DataFrame) shapes each batch's updated
+    rows before they are written."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        rows = transform(batch) if transform is not None else batch
+        rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         write_batch
