@@ -31,12 +31,30 @@ def _combine(kind: str, local: Column, carry: Column) -> Column:
     return F.greatest(local, carry)
 
 
+# Rows of one key that a single task sorts and scans comfortably; keys known
+# to stay under it use a plain window.
+HOT_KEY_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, group: list[str]) -> int:
+    """Rows in the largest group (0 for an empty frame)."""
+    row = df.groupBy(*group).count().agg(F.max("count").alias("m")).first()
+    return (row["m"] or 0) if row else 0
+
+
 def running_aggregates(df: DataFrame, group: list[str], order: list[Column],
-                       specs: dict[str, tuple[str, Column]], inclusive: bool = False) -> DataFrame:
+                       specs: dict[str, tuple[str, Column]], inclusive: bool = False,
+                       split: bool = True) -> DataFrame:
     """Add one column per ``specs`` entry ``name: (kind, expr)``: the sum, min
     or max of ``expr`` over the rows of the same ``group`` that come before
-    this row in ``order`` (and the row itself when ``inclusive``)."""
+    this row in ``order`` (and the row itself when ``inclusive``).
+
+    With ``split=False`` a plain window is used; pass it only when every group
+    is known to stay under :data:`HOT_KEY_ROWS`."""
     frame_end = 0 if inclusive else -1
+    if not split:
+        w = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+        return df.select("*", *[_AGG[kind](expr).over(w).alias(name) for name, (kind, expr) in specs.items()])
     # Checkpointed: two independent executions of the sort could draw
     # different range bounds, and both uses must see the same partitions.
     ranked = (
