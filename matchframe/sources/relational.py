@@ -32,7 +32,8 @@ def read_relational(spark: SparkSession, url: str, table: str | None = None, que
         url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {source}) b",
         properties=props,
     ).first()
-    lo, hi = bounds["LO"] if "LO" in bounds else bounds[0], bounds["HI"] if "HI" in bounds else bounds[1]
+    # By position: databases differ in the case of returned column names.
+    lo, hi = bounds[0], bounds[1]
     if lo is None:
         return spark.read.jdbc(url, source, properties=props)
     return spark.read.jdbc(
