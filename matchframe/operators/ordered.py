@@ -88,3 +88,20 @@ def number_in_order(df: DataFrame, order: list[Column], name: str = "seq") -> Da
     marked = df.withColumn("_all", F.lit(0)).withColumn("_one", F.lit(1))
     out = running_aggregates(marked, ["_all"], order, {name: ("sum", F.col("_one"))}, inclusive=True)
     return out.withColumn(name, F.col(name).cast("bigint")).drop("_all", "_one")
+
+
+def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int, spread: list[str],
+                    rank_name: str = "_rank", salts: int = 64) -> DataFrame:
+    """The first ``n`` rows of each group in ``order``, ranked 1..n.
+
+    Two stages keep a group with a large share of all rows off a single task:
+    rows are first ranked within (group, salt), the salt hashing ``spread``
+    columns, and only each salt's first ``n`` rows reach the per-group
+    ranking.  Every row of a group's first ``n`` is among the first ``n`` of
+    its own salt, so the result is exact."""
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(salts))
+    salted = df.withColumn("_salt", salt)
+    first = Window.partitionBy(*group, "_salt").orderBy(*order)
+    survivors = salted.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= n).drop("_r", "_salt")
+    final = Window.partitionBy(*group).orderBy(*order)
+    return survivors.withColumn(rank_name, F.row_number().over(final)).filter(F.col(rank_name) <= n)
