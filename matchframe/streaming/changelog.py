@@ -9,8 +9,6 @@ key is its row from the latest batch that emitted it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,11 +48,13 @@ def current_state(spark: SparkSession, path: str, keys: list[str], schema) -> Da
 
 
 def stream_source_path(path: str) -> str:
-    """A path a file stream can watch.  A directory is watched as is; a
-    single local file is turned into a glob that matches only itself,
-    because a file stream needs a directory to list."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local) and not any(ch in local for ch in "*?[{"):
-        head, tail = os.path.split(path)
-        return f"{head}/{tail[:-1]}[{tail[-1]}]"
-    return path
+    """A path a file stream can watch.  A file stream lists a directory, so a
+    path whose last part names a file or a dataset folder (it has a dot, like
+    ``applications.parquet``) becomes a glob matching only itself, which
+    works for both; plain directories and globs are watched as given."""
+    stripped = path.rstrip("/")
+    head, _, tail = stripped.rpartition("/")
+    if not tail or "." not in tail or any(ch in stripped for ch in "*?[{"):
+        return path
+    glob = f"{tail[:-1]}[{tail[-1]}]"
+    return f"{head}/{glob}" if head or stripped.startswith("/") else glob
