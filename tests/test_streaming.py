@@ -101,3 +101,12 @@ def test_need_change_stream_equals_batch(spark, db, scratch):
     expected = new_request.join(changed.withColumnRenamed("request_id", "id"), "id", "left_semi").select(
         F.col("id").alias("request_id"), "number_of_volunteers")
     assert got == canon(expected.collect())
+
+
+def test_stream_source_paths():
+    from matchframe.streaming.changelog import stream_source_path
+
+    assert stream_source_path("/data/t/applications.parquet") == "/data/t/applications.parque[t]"
+    assert stream_source_path("s3://bucket/t/applications.parquet/") == "s3://bucket/t/applications.parque[t]"
+    assert stream_source_path("/data/incoming") == "/data/incoming"
+    assert stream_source_path("/data/t/*.parquet") == "/data/t/*.parquet"
