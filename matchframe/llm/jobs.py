@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm import hosts, lines, passages, shards, simhash
+from matchframe.llm import hosts, lines, packing, passages, shards, simhash
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,3 +47,15 @@ def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (shards.balanced_shards(_documents(spark, tables_dir), shards=8)
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` and defaults to the environment variable TOKENIZER_DIR.
+    """
+    return packing.pack_documents(_documents(spark, tables_dir), _tokenizer(tokenizer_dir), capacity=2048)
+
+
+def _tokenizer(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
