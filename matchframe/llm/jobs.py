@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm import hosts, lines, packing, passages, shards, simhash
+from matchframe.llm import hosts, lines, ngrams, packing, passages, shards, simhash, substrings
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +59,20 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 def _tokenizer(folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold by the checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text's log10 probability under a word model learned from six of seven folds."""
+    scored = ngrams.log_probabilities(_documents(spark, tables_dir), training=_fold(7) != 2)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_strings_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes each document has and loses as repeats of earlier documents, with a digest of the rest."""
+    return (substrings.remove_repeated_strings(_documents(spark, tables_dir), length=50)
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GROUP_BYTES = 16 << 20
@@ -21,8 +21,8 @@ def text_size(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def in_groups(docs: DataFrame, size: int, group_bytes: int = GROUP_BYTES) -> DataFrame:
-    """``doc_id``, ``text`` and the number of the document's group, ``part``."""
+def in_groups(docs: DataFrame, size: int, group_bytes: int = GROUP_BYTES, *more: Column) -> DataFrame:
+    """``doc_id``, ``text``, the number of the document's group, ``part``, and ``more``."""
     groups = max(1, ceil(size / group_bytes))
     return docs.select(F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(groups)).cast("int").alias("part"),
-                       F.col("doc_id").cast("long").alias("doc_id"), "text")
+                       F.col("doc_id").cast("long").alias("doc_id"), "text", *more)
