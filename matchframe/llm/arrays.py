@@ -54,9 +54,9 @@ def runs(starts: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word, and each text's number of words."""
-    solid = ~SPACE[data]
+def word_bounds(data: np.ndarray, starts: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and each text's number of words; ``between`` marks the bytes that part words."""
+    solid = ~between[data]
     begin, end = solid.copy(), np.zeros(len(data) + 1, bool)
     begin[1:] &= ~solid[:-1]
     end[1:] = solid
@@ -100,13 +100,14 @@ def span_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nd
     return mix((total[end] - total[begin]) * down[begin])
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = False,
+                between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word, and each text's number of words; ``lower`` takes A-Z as a-z."""
     values = _BYTE_VALUES[LOWER] if lower else _BYTE_VALUES
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for first, last in runs(starts):
         part = data[starts[first]:starts[last]]
-        begin, end, n = word_bounds(part, starts[first:last + 1] - starts[first])
+        begin, end, n = word_bounds(part, starts[first:last + 1] - starts[first], between)
         hashes.append(span_hashes(values[part], begin, end))
         counts.append(n)
     return np.concatenate(hashes), np.concatenate(counts)

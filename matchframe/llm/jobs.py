@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm import hosts, lines, ngrams, packing, passages, shards, simhash, substrings
+from matchframe.llm import hosts, lines, ngrams, packing, passages, rules, shards, simhash, substrings
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,3 +76,10 @@ def repeated_strings_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many bytes each document has and loses as repeats of earlier documents, with a digest of the rest."""
     return (substrings.remove_repeated_strings(_documents(spark, tables_dir), length=50)
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability of good quality, learned from four of five folds of the labels."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(_fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
+    return (rules.score_quality(_documents(spark, tables_dir), labels)
+            .select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))

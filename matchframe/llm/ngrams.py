@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.arrays import distinct, mix, pack, text_bytes, unpack, word_hashes
 from matchframe.llm.elias_fano import EliasFano
 from matchframe.llm.lookup import GROUP_BYTES, in_groups, text_size
-from matchframe.session import checkpoint_dir
 
 DISCOUNT = 0.75
 #: Probabilities are stored in one byte: code c over 0 stands for 10 ** ((c - 255) * STEP), and 0 for none.
@@ -21,7 +22,7 @@ STEP = 0.025
 _END = np.uint64(0x5851F42D4C957F2D)
 _NEXT_BITS = np.uint64(28)  # of a pair's 64 bits, for the second word
 _ASKED = "block int, part int, keys binary, counts binary"
-_TOLD = "part int, block int, answers binary, tokens long, known long"
+_TOLD = "part int, block int, answers binary"
 
 
 def _code(p: np.ndarray) -> np.ndarray:
@@ -56,10 +57,31 @@ def _contexts(keys: np.ndarray) -> np.ndarray:
     return keys >> _NEXT_BITS
 
 
-def _word_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int, int]:
+def _word_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     _, _, place = distinct(keys)
-    total = np.bincount(place, weights=counts).astype(np.int64)
-    return total[place].astype(np.uint32), int(total.sum()), int((total > 0).sum())
+    return np.bincount(place, weights=counts).astype(np.uint32)[place]
+
+
+def vocabulary(docs: DataFrame, blocks: int) -> tuple[int, int]:
+    """How many tokens the texts have, and how many different ones."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, _, _ = _tokens(pa.Table.from_batches([batch]))
+            keys = distinct(tokens)[0]
+            order, cuts = _dealt(keys, keys, blocks)
+            full = np.flatnonzero(np.diff(cuts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(full, pa.int32()), pa.array([pack(keys[order[cuts[b]:cuts[b + 1]]]) for b in full], pa.binary()),
+                 pa.array(np.where(np.arange(len(full)) == 0, len(tokens), 0))], names=["block", "keys", "tokens"])
+
+    def count(messages: pa.Table) -> pa.Table:
+        keys = np.concatenate([unpack(x.as_buffer(), np.uint64) for x in messages["keys"]])
+        return pa.table({"tokens": [pc.sum(messages["tokens"]).as_py()], "known": [len(distinct(keys)[0])]})
+
+    sent = docs.select("text").mapInArrow(words, "block int, keys binary, tokens long")
+    found = sent.groupBy("block").applyInArrow(count, "tokens long, known long").agg(F.sum("tokens"), F.sum("known")).first()
+    return found[0] or 0, found[1] or 0
 
 
 def _pair_codes(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -110,9 +132,9 @@ def log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
     ``score``.  A null or empty text is an end alone.  An empty table gives an
     empty result.
     """
-    checkpoint_dir(docs.sparkSession)
     size = text_size(docs)
     blocks = max(1, ceil(size / GROUP_BYTES))
+    n_tokens, n_words = vocabulary(docs.where(training), blocks)
     groups = in_groups(docs, size, GROUP_BYTES, F.coalesce(training, F.lit(False)).alias("training"))
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
@@ -131,19 +153,12 @@ def log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
     def tell(key: tuple, messages: pa.Table) -> pa.Table:
         sent = [unpack(x.as_buffer(), np.uint64) for x in messages["keys"]]
         keys, counts = np.concatenate(sent), np.concatenate([unpack(x.as_buffer(), np.uint32) for x in messages["counts"]])
-        n = known = 0
-        if key[0].as_py() < blocks:
-            answers, n, known = _word_counts(keys, counts)
-        else:
-            answers = _pair_codes(keys, counts)
+        answers = (_word_counts if key[0].as_py() < blocks else _pair_codes)(keys, counts)
         edges = np.cumsum([0, *map(len, sent)])
-        first = np.arange(len(sent)) == 0  # totals of the block go with one row
         return pa.table({"part": messages["part"], "block": messages["block"],
-                         "answers": pa.array([pack(answers[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()),
-                         "tokens": np.where(first, n, 0), "known": np.where(first, known, 0)})
+                         "answers": pa.array([pack(answers[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())})
 
-    told = groups.groupBy("part").applyInArrow(ask, _ASKED).groupBy("block").applyInArrow(tell, _TOLD).checkpoint()
-    n_tokens, n_words = (x or 0 for x in told.agg(F.sum("tokens"), F.sum("known")).first())
+    told = groups.groupBy("part").applyInArrow(ask, _ASKED).groupBy("block").applyInArrow(tell, _TOLD)
 
     def score(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         tokens, pairs, edges = _tokens(table)
@@ -163,5 +178,5 @@ def log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
                          "n_known": np.add.reduceat((counts > 0).astype(np.int64), begin), "train_tokens": np.full(len(begin), n_tokens),
                          "base_score": np.add.reduceat(np.log10(base), begin), "score": np.add.reduceat(np.log10(p), begin)})
 
-    return groups.groupBy("part").cogroup(told.drop("tokens", "known").groupBy("part")).applyInArrow(
+    return groups.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(
         score, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
