@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm import hosts, lines, ngrams, packing, passages, rules, shards, simhash, substrings
+from matchframe.llm import hosts, leaks, lines, ngrams, packing, passages, rules, shards, simhash, substrings
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,3 +83,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(_fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
     return (rules.score_quality(_documents(spark, tables_dir), labels)
             .select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item with at most a fifth of its words edited, and where."""
+    return leaks.find_leaks(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))

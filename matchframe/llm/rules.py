@@ -99,7 +99,7 @@ def fit_rules(labelled: DataFrame, trees: int = 24, depth: int = 3, penalty: flo
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=1).fit(features)
     rules = sorted({rule for tree in forest.trees for rule in _paths(tree._call_java("rootNode"))})
     hits = labelled.select("label", array_to_vector(F.array(*[holds(r).cast("double") for r in rules])).alias("features"))
-    model = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60).fit(hits.coalesce(4))
+    model = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=30).fit(hits.coalesce(1))  # a bounded sample
     return float(model.intercept), {r: float(w) for r, w in zip(rules, model.coefficients.toArray(), strict=True) if w}
 
 
