@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.llm.arrays import covered, distinct, find, ids, mix, runs, text_bytes, window_hashes, word_hashes
+from matchframe.llm.arrays import distinct, find, ids, mix, runs, text_bytes, window_hashes, word_hashes
 
 #: Bytes that part words: all of ASCII but letters and digits.
 _BETWEEN = np.ones(256, bool)
@@ -49,7 +49,7 @@ def _embedded_samples(words: np.ndarray, begin: np.ndarray, end: np.ndarray, rea
         tables = [(reach, np.sort(dice.choice(reach, min(SAMPLES, reach), replace=False)), table)
                   for reach in reaches for table in range(TABLES_PER_WALK)]
         keys = [np.full(len(begin), walk * 1000 + reach * 10 + table, np.uint64) for reach, _, table in tables]
-    XX
+        moves = mix(words + dice.integers(1, 2**63, dtype=np.uint64))
         at = begin.copy()
         for step in range(max(reaches)):
             here = words[at]
@@ -87,9 +87,12 @@ class Items:
     def __post_init__(self) -> None:
         self.length = np.diff(self.edges) - 1
         self.most = (self.length * self.share + 1e-9).astype(np.int64)
-        # A text with e changes keeps a run of at least this many words of the item.
+        # An edit spoils ``gram`` runs of that many words at most; so many of an item's runs must be left.
         self.gram = int(min(3, np.ceil((self.length - self.most) / (self.most + 1)).min()))
         self.longest = int((self.length + self.most).max())
+        left = np.maximum(self.length + 1 - self.gram * (self.most + 1), 1)
+        sizes = np.ceil(np.log(self.length) / np.log(1.25)).astype(np.int64)
+        self.shared = [(int((self.length + self.most)[sizes == x].max()), int(left[sizes == x].min())) for x in np.unique(sizes)]
         _, _, grams = window_hashes(self.words, self.length + 1, self.gram)
         self.grams = np.zeros(_FILTER, bool)
         self.grams[(grams % np.uint64(_FILTER)).astype(np.int64)] = True
@@ -114,7 +117,9 @@ class Items:
         text = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
         at, _, grams = window_hashes(words, np.diff(edges), self.gram)
         at = at[self.grams[(grams % np.uint64(_FILTER)).astype(np.int64)]]
-        begin = np.flatnonzero(covered(len(words), np.maximum(at - self.longest, 0), at + 1))
+        total = np.append(0, np.cumsum(np.bincount(at, minlength=len(words) + self.longest)))
+        begin = np.flatnonzero(reduce(np.logical_or, [total[size:size + len(words)] - total[:len(words)] >= left
+                                                      for size, left in self.shared]))
         end = edges[text[begin] + 1] - 1
         pairs = [np.zeros(0, np.int64)]
         for _, keys in _embedded_samples(words, begin, end, self.reaches):
