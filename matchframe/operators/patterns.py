@@ -1,99 +1,31 @@
-"""Joins on LIKE / ILIKE conditions without a cross product.
+"""Joins on LIKE / ILIKE conditions: ``%`` matches any run of characters, ``_`` any one, all else itself.
 
-A pattern condition has no equi-join key, so Spark can only evaluate it as a
-nested-loop join.  That is cheap when one side is a small vocabulary that is
-broadcast to every task, so these helpers count the vocabulary first and
-broadcast it only under ``limit`` rows.  Beyond the limit they use exact
-equi-joins:
-
-* ``contains_join``: a text contains a phrase exactly when one of its
-  substrings of the phrase's length equals the phrase, so each text emits its
-  substrings of the (few) distinct phrase lengths and joins on equality.
-* ``ilike_join``: a pattern without wildcards matches a value exactly when
-  their lower-case forms are equal, which is an equi-join on ``lower``.
-
-Patterns holding ``%``, ``_`` or the escape character keep LIKE semantics and
-always take the nested-loop path; their vocabulary must be under the limit.
+Such a condition has no key to join on, so Spark compares every row of one side
+with every row of the other.  One side is a small vocabulary in practice, which
+Spark broadcasts by its own statistics.  Patterns without wildcards are equal
+to what they match, ignoring case, and so take an ordinary join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
-
-_WILDCARD = r"[%_\\]"
-# Substrings are enumerated once per distinct phrase length, which the longest
-# phrase bounds; this caps how many lengths a text is expanded for.
-MAX_PHRASE_LENGTHS = 4096
-
-
-def _checked_broadcast(df: DataFrame, limit: int, what: str) -> DataFrame:
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"{what} has {n} rows, over the broadcast limit of {limit}")
-    return F.broadcast(df)
-
-
-def _substring_at(text, n_chars: int):
-    """A one-argument lambda for ``transform``: the substring at position i."""
-    return lambda i: F.substring(text, i, n_chars)
+from pyspark.sql import Column, DataFrame, functions as F
 
 
-def contains_join(texts: DataFrame, text_col: str, phrases: DataFrame, phrase_col: str,
-                  limit: int = 10_000) -> DataFrame:
-    """Rows of ``texts`` x rows of ``phrases`` where the text contains the
-    phrase (``%`` and ``_`` in a phrase act as LIKE wildcards).
+def _plain_backslashes(pattern: Column) -> Column:
+    """LIKE takes a backslash as an escape; here it is a character like others."""
+    return F.replace(pattern, F.lit("\\"), F.lit("\\\\"))
 
-    ``texts`` must have no duplicate rows; the result keeps every column of
-    both sides."""
-    cond = F.like(F.col(text_col), F.concat(F.lit("%"), F.col(phrase_col), F.lit("%")))
-    n = phrases.count()
-    if n <= limit:
-        return texts.join(F.broadcast(phrases), cond)
 
-    wild = phrases.filter(F.col(phrase_col).rlike(_WILDCARD))
-    plain = phrases.filter(~F.col(phrase_col).rlike(_WILDCARD))
-    lengths_df = plain.select(F.length(phrase_col).alias("n")).distinct()
-    # Distinct phrase lengths are bounded by the longest phrase; check before collecting.
-    if lengths_df.count() > MAX_PHRASE_LENGTHS:
-        raise ValueError("too many distinct phrase lengths to enumerate substrings")
-    lengths = sorted(r["n"] for r in lengths_df.collect())
+def contains_join(texts: DataFrame, text_col: str, phrases: DataFrame, phrase_col: str) -> DataFrame:
+    """Rows of ``texts`` x rows of ``phrases`` where the text contains the phrase.
 
-    t = F.col(text_col)
-    parts = []
-    for n_chars in lengths:
-        if n_chars == 0:
-            parts.append(F.array(F.lit("")))
-            continue
-        last = F.length(t) - n_chars + 1
-        parts.append(
-            F.when(
-                last >= 1,
-                F.transform(F.sequence(F.lit(1), last), _substring_at(t, n_chars)),
-            ).otherwise(F.array().cast("array<string>"))
-        )
-    text_cols = texts.columns
-    grams = (
-        texts.withColumn("_gram", F.explode(F.array_distinct(F.flatten(F.array(*parts)))))
-    )
-    exact = grams.join(plain, F.col("_gram") == F.col(phrase_col)).drop("_gram")
-    out = exact.select(*text_cols, *[c for c in phrases.columns])
-    if wild.isEmpty():
-        return out
-    fuzzy = texts.join(_checked_broadcast(wild, limit, "wildcard phrase list"), cond)
-    return out.unionByName(fuzzy.select(*text_cols, *phrases.columns))
+    The result keeps every column of both sides."""
+    pattern = F.concat(F.lit("%"), _plain_backslashes(F.col(phrase_col)), F.lit("%"))
+    return texts.join(phrases, F.like(F.col(text_col), pattern))
 
 
-def ilike_join(patterns: DataFrame, pattern_col: str, values: DataFrame, value_col: str,
-               limit: int = 10_000) -> DataFrame:
-    """Rows of ``patterns`` x rows of ``values`` where the value matches the
-    pattern ignoring case (ILIKE: ``%`` any run, ``_`` any one character)."""
-    p = F.col(pattern_col)
-    plain = patterns.filter(~p.rlike(_WILDCARD))
-    wild = patterns.filter(p.rlike(_WILDCARD))
-    exact = plain.join(values, F.lower(plain[pattern_col]) == F.lower(values[value_col]))
-    if values.count() > limit:
-        if not wild.isEmpty():
-            raise ValueError(f"wildcard patterns against a vocabulary over {limit} rows")
-        return exact
-    fuzzy = wild.join(F.broadcast(values), F.ilike(F.col(value_col), F.col(pattern_col)))
-    return exact.unionByName(fuzzy)
+def ilike_join(patterns: DataFrame, pattern_col: str, values: DataFrame, value_col: str) -> DataFrame:
+    """Rows of ``patterns`` x rows of ``values`` where the value matches the pattern ignoring case."""
+    wild = F.col(pattern_col).rlike("[%_]")
+    exact = patterns.filter(~wild).join(values, F.lower(F.col(pattern_col)) == F.lower(F.col(value_col)))
+    return exact.unionByName(patterns.filter(wild).join(values, F.ilike(F.col(value_col), _plain_backslashes(F.col(pattern_col)))))

@@ -1,42 +1,27 @@
-"""Pattern joins: the exact fallbacks agree with the broadcast path.
-Titles and names below are made up for the tests."""
+"""Pattern joins.  Titles and names below are made up for the tests."""
 
 from __future__ import annotations
 
-import pytest
-
-from matchframe.operators import matching
 from matchframe.operators.patterns import contains_join, ilike_join
-from matchframe.tables import Tables
-
-from .conftest import canon
 
 
-def test_interest_matches_fallback_equals_broadcast(spark, data_root):
-    db = Tables.read_parquet(spark, f"{data_root}/sf0.001")
-    broadcast = canon(matching.interest_matches(db).collect())
-    fallback = canon(matching.interest_matches(db, broadcast_limit=0).collect())
-    assert fallback == broadcast and broadcast
+def stored(spark, folder, rows, schema):
+    spark.createDataFrame(rows, schema).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
-def test_contains_join_with_wildcards_and_edges(spark):
-    texts = spark.createDataFrame(
-        [(1, "urgent food help needed"), (2, "food"), (3, "first aid needed"), (4, "")], "id long, t string")
-    phrases = spark.createDataFrame([("food help",), ("first_aid",), ("food",), ("x%z",)], "p string")
-    expected = [(1, "food"), (1, "food help"), (2, "food"), (3, "first_aid")]
-    # 10 broadcasts every phrase; 2 sends the plain phrases to the substring
-    # equi-join and still broadcasts the two wildcard ones.
-    for limit in (10, 2):
-        got = sorted((r.id, r.p) for r in contains_join(texts, "t", phrases, "p", limit).collect())
-        assert got == expected
-    with pytest.raises(ValueError):
-        contains_join(texts, "t", phrases, "p", 1)
+def test_contains_join_with_wildcards_backslashes_and_edges(spark, scratch):
+    texts = stored(spark, f"{scratch}/t", [(1, "urgent food help needed"), (2, "food"), (3, "first aid needed"), (4, ""),
+                                           (5, "first\\aid"), (6, None)], "id long, t string")
+    phrases = stored(spark, f"{scratch}/p", [("food help",), ("first_aid",), ("food",), ("x%z",), ("t\\a",)], "p string")
+    got = sorted((r.id, r.p) for r in contains_join(texts, "t", phrases, "p").collect())
+    assert got == [(1, "food"), (1, "food help"), (2, "food"), (3, "first_aid"), (5, "first_aid"), (5, "t\\a")]
 
 
-def test_ilike_join_plain_and_wildcard(spark):
-    patterns = spark.createDataFrame([(1, "firstaid"), (2, "Food%"), (3, "work_nteam"), (4, "nothing")],
-                                     "id long, prefix string")
-    values = spark.createDataFrame([("FirstAid",), ("FoodHelp",), ("WorkInTeam",)], "name string")
+def test_ilike_join_plain_wildcard_and_backslash(spark, scratch):
+    patterns = stored(spark, f"{scratch}/t", [(1, "firstaid"), (2, "Food%"), (3, "work_nteam"), (4, "nothing"), (5, "first\\aid"),
+                                              (6, "first\\a%"), (7, None)], "id long, prefix string")
+    values = stored(spark, f"{scratch}/p", [("FirstAid",), ("FoodHelp",), ("WorkInTeam",), ("First\\Aid",)], "name string")
     got = sorted((r.id, r.name) for r in ilike_join(patterns, "prefix", values, "name").collect())
     # "_" matches any one character, so work_nteam matches WorkInTeam.
-    assert got == [(1, "FirstAid"), (2, "FoodHelp"), (3, "WorkInTeam")]
+    assert got == [(1, "FirstAid"), (2, "FoodHelp"), (3, "WorkInTeam"), (5, "First\\Aid"), (6, "First\\Aid")]
