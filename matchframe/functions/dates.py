@@ -43,4 +43,4 @@ def hours_between(start, end) -> Column:
     ``end`` comes first; null when either is null."""
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e).cast("double") / F.lit(3.6e9)
+    return (e - s).cast("interval second").cast("decimal(18,6)").cast("double") / 3600

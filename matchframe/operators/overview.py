@@ -21,7 +21,7 @@ from .reports import (
     urgent_request_rows,
     valid_applicants_per_city,
 )
-from .scoring import TOP_CANDIDATES_DOCUMENTED_SQL, top_candidates_documented
+from .scoring import top_candidates_documented
 
 
 def _zero(col: str) -> F.Column:
@@ -256,9 +256,3 @@ SELECT b.id AS beneficiary_id, b.name, coalesce(rq.requests, 0) AS requests, coa
        CAST(ap.valid AS DOUBLE) / NULLIF(ap.apps, 0) AS valid_share
 FROM beneficiary b LEFT JOIN rq ON rq.beneficiary_id = b.id LEFT JOIN ap ON ap.beneficiary_id = b.id
 """
-
-URGENT_REQUEST_CANDIDATES_SQL = f"""
-WITH u AS ({URGENT_REQUESTS_SQL}), t AS ({TOP_CANDIDATES_DOCUMENTED_SQL})
-SELECT u.request_id, u.register_by_date, u.beneficiary_name, t.volunteer_id, t.final_score, t.rank
-FROM u JOIN t ON t.request_id = u.request_id
-"""
