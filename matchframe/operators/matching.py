@@ -241,7 +241,7 @@ def interest_matches(db: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
         (F.col("register_by_date") >= at_midnight(as_of)) & F.col("title").isNotNull()
     ).withColumnRenamed("id", "request_id")
     hits = contains_join(
-        open_reqs.select("request_id", "title"), "title", phrases, "phrase", broadcast_limit
+        open_reqs.select("request_id", "title"), "title", phrases, "phrase"
     ).select("request_id", "interest_name")
     return (
         hits.join(assignments, "interest_name")

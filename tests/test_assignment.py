@@ -12,7 +12,7 @@ from .golden import golden_tables
 
 def sequential(rows):
     """The greedy rule, one candidate at a time."""
-    rows = sorted(rows, key=lambda r: (-r.final_score, r.request_id, r.volunteer_id))
+    rows = sorted(rows, key=lambda r: (-round(r.final_score, 9), r.request_id, r.volunteer_id))
     taken, spans, out = {}, {}, []
     for r in rows:
         if taken.get(r.request_id, 0) >= r.capacity:
