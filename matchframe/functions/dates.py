@@ -8,6 +8,8 @@ from pyspark.sql import Column, functions as F
 
 
 def _date_lit(value) -> Column:
+    if value is None:
+        return F.current_date()
     if isinstance(value, Column):
         return value.cast("date")
     if isinstance(value, str):
@@ -16,12 +18,12 @@ def _date_lit(value) -> Column:
 
 
 def at_midnight(value) -> Column:
-    """Midnight at the start of a date, as a timestamp without time zone."""
+    """Midnight at the start of a date (None: today), as a timestamp without time zone."""
     return _date_lit(value).cast("timestamp_ntz")
 
 
 def completed_years(birthdate, as_of) -> Column:
-    """Whole years from ``birthdate`` to ``as_of``.
+    """Whole years from ``birthdate`` to ``as_of`` (None: today).
 
     A birthday counts once its month and day are reached, so a 29 February
     birthday is reached on 1 March in common years.  Null in, null out.

@@ -1,18 +1,19 @@
 """Runnable jobs: each reads the twelve tables from a folder of Parquet files
 (``{tables_dir}/{table}.parquet``) and returns its result as a DataFrame.
 
-Reporting jobs use the snapshot date ``AS_OF`` and clock ``NOW`` below as
-their reference time, so that reruns over the same snapshot agree.  Jobs that
-write (rewritten tables, quarantines, streams) write to a fresh folder under
-the session's ``spark.checkpoint.dir`` and return what they wrote, read back.
+Jobs with an ``as_of`` date or a ``now`` time take the current one unless it is
+given; give it so that reruns over the same snapshot agree.  Jobs that write
+(rewritten tables, quarantines, streams) write to a fresh folder under the
+session's ``spark.checkpoint.dir`` and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import assignment, matching, overview, reports, scoring, trends, updates, validation
+from .operators import assignment, matching, overview, reports, scoring, staffing, trends, updates, validation
 from .plans.analysis_notebook import run_analysis_notebook
+from .plans.duty_roster import run_duty_roster
 from .plans.report_script import run_report_script
 from .plans.views import register_views
 from .session import new_output_dir
@@ -20,9 +21,6 @@ from .sources.ingest import ingest_tables
 from .streaming import applications as stream_apps
 from .tables import Tables
 
-# Reference time of the table snapshot.
-AS_OF = "2025-06-01"
-NOW = "2025-06-01 12:00:00"
 # Sketch sizes (log2 of buckets) of the approximate distinct counts: about
 # 0.8% and 0.4% relative standard error, for 5% and 2% error bounds.
 CITY_APPROX_LG_K = 14
@@ -43,28 +41,28 @@ def skill_popularity(spark, tables_dir) -> DataFrame:
     return reports.skill_popularity(load(spark, tables_dir))
 
 
-def age_groups(spark, tables_dir) -> DataFrame:
-    return reports.age_groups(load(spark, tables_dir), AS_OF)
+def age_groups(spark, tables_dir, as_of=None) -> DataFrame:
+    return reports.age_groups(load(spark, tables_dir), as_of)
 
 
-def age_groups_documented(spark, tables_dir) -> DataFrame:
-    return reports.age_groups(load(spark, tables_dir), AS_OF, documented=True)
+def age_groups_documented(spark, tables_dir, as_of=None) -> DataFrame:
+    return reports.age_groups(load(spark, tables_dir), as_of, documented=True)
 
 
-def age_group_by_city(spark, tables_dir) -> DataFrame:
-    return reports.age_group_by_city(load(spark, tables_dir), AS_OF)
+def age_group_by_city(spark, tables_dir, as_of=None) -> DataFrame:
+    return reports.age_group_by_city(load(spark, tables_dir), as_of)
 
 
 def skills_per_volunteer(spark, tables_dir) -> DataFrame:
     return reports.skills_per_volunteer(load(spark, tables_dir))
 
 
-def beneficiary_stats(spark, tables_dir) -> DataFrame:
-    return reports.beneficiary_stats(load(spark, tables_dir), AS_OF)
+def beneficiary_stats(spark, tables_dir, as_of=None) -> DataFrame:
+    return reports.beneficiary_stats(load(spark, tables_dir), as_of)
 
 
-def beneficiary_stats_documented(spark, tables_dir) -> DataFrame:
-    return reports.beneficiary_stats(load(spark, tables_dir), AS_OF, documented=True)
+def beneficiary_stats_documented(spark, tables_dir, as_of=None) -> DataFrame:
+    return reports.beneficiary_stats(load(spark, tables_dir), as_of, documented=True)
 
 
 def city_stats(spark, tables_dir) -> DataFrame:
@@ -87,8 +85,8 @@ def city_hours(spark, tables_dir) -> DataFrame:
     return reports.city_hours(load(spark, tables_dir))
 
 
-def urgent_requests(spark, tables_dir) -> DataFrame:
-    return reports.urgent_requests(load(spark, tables_dir), AS_OF)
+def urgent_requests(spark, tables_dir, as_of=None) -> DataFrame:
+    return reports.urgent_requests(load(spark, tables_dir), as_of)
 
 
 def requests_by_priority(spark, tables_dir) -> DataFrame:
@@ -121,12 +119,12 @@ def eligible_requests(spark, tables_dir) -> DataFrame:
     return matching.eligible_requests(load(spark, tables_dir))
 
 
-def eligible_not_applied(spark, tables_dir) -> DataFrame:
-    return matching.eligible_not_applied(load(spark, tables_dir), AS_OF)
+def eligible_not_applied(spark, tables_dir, as_of=None) -> DataFrame:
+    return matching.eligible_not_applied(load(spark, tables_dir), as_of)
 
 
-def interest_matches(spark, tables_dir) -> DataFrame:
-    return matching.interest_matches(load(spark, tables_dir), AS_OF)
+def interest_matches(spark, tables_dir, as_of=None) -> DataFrame:
+    return matching.interest_matches(load(spark, tables_dir), as_of)
 
 
 def out_of_area_applicants(spark, tables_dir) -> DataFrame:
@@ -187,6 +185,26 @@ def capacity_assignment(spark, tables_dir) -> DataFrame:
     return assignment.capacity_assignment(load(spark, tables_dir))
 
 
+# ----------------------------------------------------------------- staffing
+
+def schedule_conflicts(spark, tables_dir) -> DataFrame:
+    return staffing.schedule_conflicts(load(spark, tables_dir))
+
+
+def unfilled_requests(spark, tables_dir) -> DataFrame:
+    return staffing.unfilled_requests(load(spark, tables_dir))
+
+
+def shortfall_invitations(spark, tables_dir, as_of=None) -> DataFrame:
+    return staffing.shortfall_invitations(load(spark, tables_dir), as_of)
+
+
+def staffing_history(spark, tables_dir) -> DataFrame:
+    db = load(spark, tables_dir)
+    changes = spark.read.parquet(f"{tables_dir.rstrip('/')}/request_skill_change.parquet")
+    return staffing.staffing_history(db.request, changes, db.raw("volunteer_application"))
+
+
 # ----------------------------------------------------------------- trends
 
 def monthly_activity(spark, tables_dir) -> DataFrame:
@@ -235,16 +253,16 @@ def unmet_demand_by_city_skill(spark, tables_dir) -> DataFrame:
     return overview.unmet_demand_by_city_skill(load(spark, tables_dir))
 
 
-def volunteer_profile(spark, tables_dir) -> DataFrame:
-    return overview.volunteer_profile(load(spark, tables_dir), AS_OF)
+def volunteer_profile(spark, tables_dir, as_of=None) -> DataFrame:
+    return overview.volunteer_profile(load(spark, tables_dir), as_of)
 
 
 def beneficiary_report(spark, tables_dir) -> DataFrame:
     return overview.beneficiary_report(load(spark, tables_dir))
 
 
-def urgent_request_candidates(spark, tables_dir) -> DataFrame:
-    return overview.urgent_request_candidates(load(spark, tables_dir), AS_OF)
+def urgent_request_candidates(spark, tables_dir, as_of=None) -> DataFrame:
+    return overview.urgent_request_candidates(load(spark, tables_dir), as_of)
 
 
 # ----------------------------------------------------------------- validation
@@ -290,9 +308,9 @@ def request_title_dates(spark, tables_dir) -> DataFrame:
     return updates.request_title_dates(load(spark, tables_dir), new_output_dir(spark, "request_titled"))
 
 
-def revalidate_applications(spark, tables_dir) -> DataFrame:
+def revalidate_applications(spark, tables_dir, now=None) -> DataFrame:
     out = new_output_dir(spark, "applications_revalidated")
-    updates.revalidate_applications(load(spark, tables_dir), (1,), NOW).write.parquet(out)
+    updates.revalidate_applications(load(spark, tables_dir), (1,), now).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -304,12 +322,16 @@ def latest_application_per_pair(spark, tables_dir) -> DataFrame:
 
 # ----------------------------------------------------------------- plans
 
-def views(spark, tables_dir) -> DataFrame:
-    return register_views(load(spark, tables_dir), AS_OF)
+def views(spark, tables_dir, as_of=None) -> DataFrame:
+    return register_views(load(spark, tables_dir), as_of)
+
+
+def report_script(spark, tables_dir, as_of=None, now=None) -> DataFrame:
+    return run_report_script(load(spark, tables_dir), new_output_dir(spark, "report_script"), as_of, now)
 
 
-def report_script(spark, tables_dir) -> DataFrame:
-    return run_report_script(load(spark, tables_dir), new_output_dir(spark, "report_script"), AS_OF, NOW)
+def duty_roster(spark, tables_dir) -> DataFrame:
+    return run_duty_roster(load(spark, tables_dir), new_output_dir(spark, "duty_roster"))
 
 
 def analysis_notebook(spark, tables_dir) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, functions as F
 from ..functions import at_midnight, camel_case_phrase, recode_interest, title_interest_prefix
 from ..tables import Tables
 from .patterns import contains_join, ilike_join
-from .reports import DEFAULT_AS_OF
 
 REQUEST_COLUMNS = (
     "request_id",
@@ -107,13 +106,14 @@ def applicant_skill_matches(db: Tables) -> DataFrame:
 
 def skill_coverage(db: Tables, pairs: DataFrame) -> DataFrame:
     """(request_id, skill_name, covered): distinct volunteers among ``pairs``
-    holding each skill the request needs."""
+    holding each skill the request needs.  The holders are counted before the
+    needs are looked up, so each task sends one partial count per key."""
     needed = db.request_skill.select("request_id", "skill_name").distinct()
     return (
         pairs.join(db.skill_assignment.select("volunteer_id", "skill_name"), "volunteer_id")
-        .join(needed, ["request_id", "skill_name"], "left_semi")
         .groupBy("request_id", "skill_name")
         .agg(F.count(F.lit(1)).alias("covered"))
+        .join(needed, ["request_id", "skill_name"], "left_semi")
     )
 
 
@@ -210,7 +210,7 @@ def eligible_requests(db: Tables) -> DataFrame:
     return eligible_pairs(db).join(_request_columns(db), "request_id").select("volunteer_id", *REQUEST_COLUMNS)
 
 
-def eligible_not_applied(db: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
+def eligible_not_applied(db: Tables, as_of=None) -> DataFrame:
     """Open requests (deadline on or after ``as_of``) for which a volunteer is
     eligible but has not applied, valid or not: recommendations."""
     open_reqs = db.request.filter(F.col("register_by_date") >= at_midnight(as_of)).select(
@@ -225,7 +225,7 @@ def eligible_not_applied(db: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def interest_matches(db: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
+def interest_matches(db: Tables, as_of=None) -> DataFrame:
     """Open requests whose title contains one of the volunteer's interests
     written as lower-case words.
 
@@ -244,8 +244,8 @@ def interest_matches(db: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
         open_reqs.select("request_id", "title"), "title", phrases, "phrase"
     ).select("request_id", "interest_name")
     return (
-        hits.join(assignments, "interest_name")
-        .join(_request_columns(db), "request_id")
+        hits.join(_request_columns(db), "request_id")
+        .join(assignments, "interest_name")
         .select("volunteer_id", *REQUEST_COLUMNS)
     )
 

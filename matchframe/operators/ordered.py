@@ -90,6 +90,16 @@ def number_in_order(df: DataFrame, order: list[Column], name: str = "seq") -> Da
     return out.withColumn(name, F.col(name).cast("bigint")).drop("_all", "_one")
 
 
+def dealt_anew(df: DataFrame, key: str) -> DataFrame:
+    """The same rows, no longer grouped by ``key``.
+
+    Spark splits the rows of a hot key in a join only if each side comes from
+    a shuffle made for that join.  A side that was just aggregated or joined
+    by the key has none, so join it through this function.  Rows without a key
+    go, as they join nothing."""
+    return df.repartition(F.xxhash64(key)).filter(F.col(key).isNotNull())
+
+
 def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int, spread: list[str],
                     rank_name: str = "_rank", salts: int = 64) -> DataFrame:
     """The first ``n`` rows of each group in ``order``, ranked 1..n.

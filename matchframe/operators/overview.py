@@ -14,7 +14,6 @@ from ..functions import completed_years
 from ..tables import Tables
 from .matching import skill_shortfall_rows, valid_pairs
 from .reports import (
-    DEFAULT_AS_OF,
     URGENT_REQUESTS_SQL,
     city_demand_supply,
     hours_per_city,
@@ -103,7 +102,7 @@ def unmet_demand_by_city_skill(db: Tables) -> DataFrame:
     )
 
 
-def volunteer_profile(db: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
+def volunteer_profile(db: Tables, as_of=None) -> DataFrame:
     """One row per volunteer: age, home city, and counts of skills,
     interests, range cities and applications."""
     skills = db.skill_assignment.groupBy("volunteer_id").agg(F.count_distinct("skill_name").alias("skills"))
@@ -157,7 +156,7 @@ def beneficiary_report(db: Tables) -> DataFrame:
     )
 
 
-def urgent_request_candidates(db: Tables, as_of=DEFAULT_AS_OF, days: int = 7, n: int = 5) -> DataFrame:
+def urgent_request_candidates(db: Tables, as_of=None, days: int = 7, n: int = 5) -> DataFrame:
     """For each request due within ``days`` days, its ``n`` best applicants by
     the documented score.  Scoring runs for the urgent requests only."""
     urgent = urgent_request_rows(db, as_of, days)

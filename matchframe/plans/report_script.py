@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, functions as F
 
 from ..operators import matching, reports, updates, validation
-from ..operators.updates import DEFAULT_NOW
 from ..tables import Tables
 
 
@@ -25,7 +24,7 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def report_script_steps(db: Tables, as_of=reports.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def report_script_steps(db: Tables, as_of=None) -> dict[str, DataFrame]:
     """The script's reports over ``db`` in order (titles already rewritten)."""
     return {
         "applicant_skill_matches": matching.applicant_skill_matches(db),
@@ -44,7 +43,7 @@ def report_script_steps(db: Tables, as_of=reports.DEFAULT_AS_OF) -> dict[str, Da
     }
 
 
-def run_report_script(db: Tables, output: str, as_of=reports.DEFAULT_AS_OF, now=DEFAULT_NOW,
+def run_report_script(db: Tables, output: str, as_of=None, now=None,
                       revalidate_ids=(1,), need_changes: DataFrame | None = None) -> DataFrame:
     """Run every step of the script, writing each result under ``output``."""
     spark = db.spark

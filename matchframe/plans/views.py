@@ -22,7 +22,7 @@ VIEW_NAMES = (
 )
 
 
-def derived_views(db: Tables, as_of=reports.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def derived_views(db: Tables, as_of=None) -> dict[str, DataFrame]:
     """The eight derived views, each exactly the query of the same name."""
     return {
         "beneficiary_stats": reports.beneficiary_stats(db, as_of),
@@ -36,7 +36,7 @@ def derived_views(db: Tables, as_of=reports.DEFAULT_AS_OF) -> dict[str, DataFram
     }
 
 
-def register_views(db: Tables, as_of=reports.DEFAULT_AS_OF) -> DataFrame:
+def register_views(db: Tables, as_of=None) -> DataFrame:
     """Register the twelve tables (as given) and the eight views as temporary
     views, and ``validate_volunteer_id`` as a SQL function.  Returns one row
     per registered name: name, kind ('table' or 'view') and row_count."""

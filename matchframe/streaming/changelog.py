@@ -4,14 +4,19 @@ Each micro-batch's updated rows are written to ``{path}/batch={id}`` in
 overwrite mode, so a batch replayed after a failure replaces its own output
 instead of adding to it.  Together with the query's checkpoint (offsets and
 aggregation state) this gives exactly-once results: the current value of a
-key is its row from the latest batch that emitted it.
+key is its row from the latest batch that emitted it.  :func:`compact` stores
+the current rows, so that later reads start there and not at the first batch.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..session import nothing_written
+from ..sources.snapshots import latest_version, read_committed, write_together
+
 
 def start_changelog(aggregate: DataFrame, path: str, checkpoint: str, query_name: str | None = None,
                     available_now: bool = True, processing_time: str | None = None,
@@ -39,12 +44,32 @@ def start_changelog(aggregate: DataFrame, path: str, checkpoint: str, query_name
 def current_state(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
     """The latest row per key across all batches written to the changelog."""
     try:
-        log = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+        return _latest_rows(spark, path, keys, schema).drop("batch")
+    except AnalysisException as error:
+        if nothing_written(error):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def compact(spark: SparkSession, path: str, keys: list[str], schema) -> None:
+    """Store the latest row per key beside the changelog.  No batch is removed,
+    and batches written meanwhile are read as before."""
+    write_together({"rows": _latest_rows(spark, path, keys, schema)}, f"{path}-compacted")
+
+
+def _latest_rows(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
+    """The latest row per key with the batch it came from."""
+    log = spark.read.parquet(path)
+    version = latest_version(spark, f"{path}-compacted")
+    if version:
+        compacted = read_committed(spark, f"{path}-compacted", "rows", version)
+        last = compacted.agg(F.max("batch")).first()[0]
+        log = compacted.unionByName(log.filter(F.col("batch") > F.lit(-1 if last is None else last)))
     values = [c for c in schema.fieldNames() if c not in keys]
-    latest = F.max_by(F.struct(*values), F.col("batch"))
-    return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    latest = F.max_by(F.struct(*values, "batch"), F.col("batch"))
+    return log.groupBy(*keys).agg(latest.alias("_v")).select(
+        *keys, *[F.col(f"_v.{c}").alias(c) for c in [*values, "batch"]]
+    )
 
 
 def stream_source_path(path: str) -> str:

@@ -31,7 +31,7 @@ def scratch():
 
 def duck_for(path: str):
     con = duckdb.connect()
-    for t in TABLE_NAMES:
+    for t in (*TABLE_NAMES, "request_skill_change"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
     return con
 

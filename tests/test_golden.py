@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from matchframe.operators import matching, reports, scoring, trends, updates
+from matchframe.schema import SCHEMAS
 from pyspark.sql import functions as F
 
 from .conftest import canon
@@ -174,13 +175,20 @@ def test_latest_application_per_pair(db):
     got = {(r.request_id, r.volunteer_id): (r.id, r.applications)
            for r in updates.latest_application_per_pair(db).collect()}
     assert got[(1, B)] == (3, 2)
-    merged = updates.merge_latest_applications(
-        updates.latest_application_per_pair(db),
-        db.raw("volunteer_application").limit(0).unionByName(
-            db.raw("volunteer_application").filter(F.col("id") == 2).withColumn("id", F.lit(99).cast("bigint"))
-            .withColumn("modified", F.lit(ts("2024-05-25 00:00")))
-        ),
-    )
-    got = {(r.request_id, r.volunteer_id): (r.id, r.applications) for r in merged.collect()}
-    assert got[(1, B)] == (99, 3)
-    assert merged.count() == 5
+
+
+def test_merging_applications_twice_counts_them_once(db, scratch):
+    updates.store_current_applications(db, scratch)
+    # Made up: one later application of a known pair, and one of a new pair.
+    batch = db.spark.createDataFrame([
+        (2, 1, B, ts("2024-05-21 00:00"), True), (99, 1, B, ts("2024-05-25 00:00"), True),
+        (100, 3, C, None, False),
+    ], SCHEMAS["volunteer_application"])
+    first = {(r.request_id, r.volunteer_id): (r.id, r.applications, r.change)
+             for r in updates.merge_applications(batch, scratch).collect()}
+    assert len(first) == 6
+    assert first[(1, B)] == (99, 3, "updated") and first[(3, C)] == (100, 1, "added")
+    assert first[(2, D)] == (5, 1, "kept")
+    again = updates.merge_applications(batch, scratch).collect()
+    assert {r.change for r in again} == {"kept"}
+    assert {(r.request_id, r.volunteer_id): (r.id, r.applications) for r in again} == {k: v[:2] for k, v in first.items()}

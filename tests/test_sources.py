@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchframe.schema import SCHEMAS
@@ -83,3 +84,24 @@ def test_create_tables_declares_typed_empty_tables(spark, scratch):
     assert (stats.rows_before, stats.rows_after) == (0, 3)
     again = create_tables(spark, scratch)
     assert again.raw("city").count() == 3
+
+
+def test_append_matches_names_ignoring_case_and_refuses_unknown_ones(spark, scratch):
+    from matchframe.sources.ingest import append_tables
+
+    golden_tables(spark).raw("city").write.parquet(f"{scratch}/city")
+    append_tables(spark, {"city": spark.createDataFrame([("Delta", 4)], "Name string, ID int")}, scratch)
+    assert (4, "Delta", None) in canon(spark.read.parquet(f"{scratch}/city").collect())
+    with pytest.raises(ValueError, match="geo"):
+        append_tables(spark, {"city": spark.createDataFrame([(5, "x", "y")], "id int, name string, geo string")}, scratch)
+    assert spark.read.parquet(f"{scratch}/city").count() == 4
+
+
+def test_workbook_keeps_empty_sheets_and_large_ids(spark, scratch):
+    write_workbook(f"{scratch}/t.xlsx", {
+        "skill": (["name", "description"], []),
+        "city": (["id", "name"], [(9007199254740993, "Alpha"), ("7.0", "Beta"), ("7.5", "Gamma")]),
+    })
+    frames = read_workbooks(spark, scratch)
+    assert frames["skill"].schema == SCHEMAS["skill"] and frames["skill"].count() == 0
+    assert [r.id for r in frames["city"].orderBy("name").collect()] == [9007199254740993, 7, None]
