@@ -22,7 +22,7 @@ from matchframe.llm.arrays import (
     window_hashes,
     word_bounds,
 )
-from matchframe.session import checkpoint_dir
+from matchframe.session import checkpoint_dir, new_output_dir
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -98,7 +98,10 @@ def host_verdicts(judged: DataFrame, rules: list[str], most: float = 0.5) -> Dat
         mean, var = prior[f"{r}_mean"] or 0.0, prior[f"{r}_var"] or 0.0
         weight = min(max(mean * (1 - mean) / var - 1, 1.0), 1e6) if var > 0 else 1e6
         bad |= (F.col(r) + mean * weight) / (F.col("n") + weight) > most
-    return hosts.where(bad).select("host")
+    # Spark knows the size of a written table, so it need not shuffle the documents by host to join a few names.
+    out = new_output_dir(judged.sparkSession, "rejected_hosts")
+    hosts.where(bad).select("host").write.parquet(out)
+    return judged.sparkSession.read.parquet(out)
 
 
 def _judged(docs: DataFrame, host: str) -> DataFrame:
