@@ -19,6 +19,7 @@ from .plans.views import register_views
 from .session import new_output_dir
 from .sources.ingest import ingest_tables
 from .streaming import applications as stream_apps
+from .streaming import open_places
 from .tables import Tables
 
 # Sketch sizes (log2 of buckets) of the approximate distinct counts: about
@@ -367,3 +368,11 @@ def stream_skill_shortfall(spark, tables_dir) -> DataFrame:
     run = stream_apps.StreamRun(new_output_dir(spark, "stream_skill_shortfall"))
     stream_apps.await_all(stream_apps.start_skill_coverage(_application_stream(spark, tables_dir), db, run))
     return stream_apps.skill_shortfall_state(spark, db, run)
+
+
+def stream_open_places(spark, tables_dir) -> DataFrame:
+    changes = open_places.read_change_stream(spark, f"{tables_dir.rstrip('/')}/request_skill_change.parquet")
+    base = new_output_dir(spark, "stream_open_places")
+    stream_apps.await_all(open_places.start_open_places(
+        changes, _application_stream(spark, tables_dir), load(spark, tables_dir).request, f"{base}/data", f"{base}/checkpoint"))
+    return open_places.open_places_state(spark, f"{base}/data")
