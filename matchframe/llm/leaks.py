@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.arrays import distinct, find, ids, mix, runs, text_bytes, window_hashes, word_hashes
+from matchframe.session import new_output_dir
 
 #: Bytes that part words: all of ASCII but letters and digits.
 _BETWEEN = np.ones(256, bool)
@@ -191,5 +192,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2) -> Dat
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_leaks` finds no item, unchanged.  Rows without an id stay."""
-    leaks = find_leaks(docs, benchmark, share).select(F.col("doc_id").alias("__id")).distinct()
+    # Spark knows the size of a written table, so it need not shuffle the texts to join a few ids.
+    out = new_output_dir(docs.sparkSession, "leaks")
+    find_leaks(docs, benchmark, share).select(F.col("doc_id").alias("__id")).where("__id is not null").distinct().write.parquet(out)
+    leaks = docs.sparkSession.read.parquet(out)
     return docs.join(leaks, docs["doc_id"] == leaks["__id"], "left_anti")
