@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from matchframe.llm.arrays import runs, text_bytes
 from matchframe.session import checkpoint_dir
 
 _BLANK = " \t\n\x0b\x0c\r"
@@ -85,14 +86,18 @@ def _bitmap(n_lines: pa.Array, dropped: pa.Array) -> pa.Array:
 
 @F.arrow_udf(StringType())
 def _kept_lines(text: pa.Array, keep: pa.Array) -> pa.Array:
-    out = []
-    for whole, bits in zip(text.to_pylist(), keep.to_pylist(), strict=True):
-        if bits is not None:
-            lines = (whole or "").split("\n")
-            stay = np.unpackbits(np.frombuffer(zlib.decompress(bits), np.uint8), count=len(lines))
-            whole = "\n".join(x for x, y in zip(lines, stay.tolist(), strict=True) if y)
-        out.append(whole)
-    return pa.array(out, pa.string())
+    """Texts without the lines that their bitmap leaves out; only a small range of them is decoded at a time."""
+    _, starts = text_bytes(text)
+    done = [pa.array([], pa.string())]
+    for first, last in runs(starts):
+        out = text[first:last].to_pylist()
+        for i, bits in enumerate(keep[first:last].to_pylist()):
+            if bits is not None:
+                lines = (out[i] or "").split("\n")
+                stay = np.unpackbits(np.frombuffer(zlib.decompress(bits), np.uint8), count=len(lines))
+                out[i] = "\n".join(x for x, y in zip(lines, stay.tolist(), strict=True) if y)
+        done.append(pa.array(out, pa.string()))
+    return pa.concat_arrays(done)
 
 
 def shared_line_bitmaps(docs: DataFrame, documents: int = 10, characters: int = 1) -> DataFrame:
