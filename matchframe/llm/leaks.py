@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -11,20 +10,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.llm.arrays import distinct, find, ids, mix, runs, text_bytes, window_hashes, word_hashes
+from matchframe.llm.arrays import distinct, find, runs, text_bytes, window_hashes, word_hashes
 from matchframe.session import new_output_dir
 
 #: Bytes that part words: all of ASCII but letters and digits.
 _BETWEEN = np.ones(256, bool)
 _BETWEEN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
-WALKS = 6
-TABLES_PER_WALK = 4
-SAMPLES = 3
-REACHES = (4, 8, 16, 32)  # how many steps of a walk a table samples; items use those not longer than themselves
+GRAM = 3
+LONGEST_PIECE = 8
 ITEMS_PER_BLOCK = 5_000
+CHARACTERS_PER_BLOCK = 8_000_000
+_AT_ONCE = 1 << 21  # matches or table cells that are held at a time
 _STOP = np.uint64(0x1F83D9ABFB41BD6B)
-_FILTER = 1 << 20
 _LEAKS = "doc_id long, item_id long, at_word long, n_words long, distance int"
 
 
@@ -37,154 +35,166 @@ def _closed(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out, edges
 
 
-def _embedded_samples(words: np.ndarray, begin: np.ndarray, end: np.ndarray, reaches: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """Hash keys of the texts that begin at each place: words seen at sampled steps of random walks, by reach.
+class _Filter:
+    """Tells quickly of most hashes that they are not among the given ones."""
 
-    At each step a walk notes the word it is at and then stays or moves on,
-    as a random function of step and word decides.  Walks along similar texts
-    fall back into step soon after a changed, missing or added word, so what
-    they note differs in few places, and small samples of it are often equal.
-    """
-    for walk in range(WALKS):
-        dice = np.random.default_rng(walk)
-        tables = [(reach, np.sort(dice.choice(reach, min(SAMPLES, reach), replace=False)), table)
-                  for reach in reaches for table in range(TABLES_PER_WALK)]
-        keys = [np.full(len(begin), walk * 1000 + reach * 10 + table, np.uint64) for reach, _, table in tables]
-        moves = mix(words + dice.integers(1, 2**63, dtype=np.uint64))
-        at = begin.copy()
-        for step in range(max(reaches)):
-            here = words[at]
-            for key, (_, steps, _) in zip(keys, tables, strict=True):
-                if step in steps:
-                    key *= np.uint64(0x100000001B3)
-                    key ^= here
-            at = np.minimum(at + ((moves[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64), end)
-        for key, (reach, _, _) in zip(keys, tables, strict=True):
-            yield reach, mix(key)
-
-
-def edit_distances(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """For each row, the fewest words to change, add or drop to turn the item into some beginning of the text."""
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.mask = np.uint64((1 << max(16, int(8 * len(hashes)).bit_length())) - 1)
+        self.seen = np.zeros(int(self.mask) + 1, bool)
+        self.seen[(hashes & self.mask).astype(np.int64)] = True
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        return self.seen[(hashes & self.mask).astype(np.int64)]
+
+
+def best_places(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the fewest words to change, add or drop to turn the item into some part of the text, and where the first such part begins."""
     n, width = texts.shape
-    columns = np.arange(width + 1, dtype=np.int32)
-    row = np.tile(columns, (n, 1))
+    # Distance and beginning share a number, so the smallest one is the first of the closest.
+    one = 1 << width.bit_length()
+    kind = np.int32 if (items.shape[1] + width + 2) * one < 1 << 31 else np.int64
+    row = np.tile(np.arange(width + 1, dtype=kind), (n, 1))
+    columns = np.arange(width + 1, dtype=kind) * kind(one)
     for i in range(items.shape[1]):
-        new = np.empty_like(row)
-        new[:, 0] = i + 1
-        new[:, 1:] = np.minimum(row[:, 1:] + 1, row[:, :-1] + (texts != items[:, i:i + 1]))
-        row = np.minimum.accumulate(new - columns, axis=1) + columns
-    return row.min(axis=1)
+        new = row + kind(one)
+        np.minimum(new[:, 1:], row[:, :-1] + (texts != items[:, i:i + 1]) * kind(one), out=new[:, 1:])
+        new -= columns
+        row = np.minimum.accumulate(new, axis=1, out=new)
+        row += columns
+    return np.divmod(row.min(axis=1).astype(np.int64), one)
 
 
-@dataclass
 class Items:
-    """One block of benchmark items, ready to be searched for."""
-
-    names: np.ndarray
-    words: np.ndarray
-    edges: np.ndarray
-    share: float
-
-    def __post_init__(self) -> None:
-        self.length = np.diff(self.edges) - 1
-        self.most = (self.length * self.share + 1e-9).astype(np.int64)
-        # An edit spoils ``gram`` runs of that many words at most; so many of an item's runs must be left.
-        self.gram = int(min(3, np.ceil((self.length - self.most) / (self.most + 1)).min()))
-        self.longest = int((self.length + self.most).max())
-        left = np.maximum(self.length + 1 - self.gram * (self.most + 1), 1)
-        sizes = np.ceil(np.log(self.length) / np.log(1.25)).astype(np.int64)
-        self.shared = [(int((self.length + self.most)[sizes == x].max()), int(left[sizes == x].min())) for x in np.unique(sizes)]
-        _, _, grams = window_hashes(self.words, self.length + 1, self.gram)
-        self.grams = np.zeros(_FILTER, bool)
-        self.grams[(grams % np.uint64(_FILTER)).astype(np.int64)] = True
-        self.reaches = [r for r in REACHES if r <= self.length.max()] or [1]
-        begin, end = self.edges[:-1], self.edges[1:] - 1
-        keys, owners = [], []
-        for reach, key in _embedded_samples(self.words, begin, end, self.reaches):
-            own = np.flatnonzero((reach <= self.length) & (4 * reach > self.length) | (reach == self.reaches[0]) & (self.length < reach))
-            keys.append(key[own])
-            owners.append(own)
-        keys, owners = np.concatenate(keys), np.concatenate(owners)
-        order = np.argsort(keys, kind="stable")
-        self.owners = owners[order]
-        self.keys, self.counts, _ = distinct(keys)
-        self.first = np.append(0, np.cumsum(self.counts))[:-1]
-        self.key_filter = np.zeros(_FILTER, bool)
-        self.key_filter[(self.keys % np.uint64(_FILTER)).astype(np.int64)] = True
+    """One block of benchmark items, ready to be searched for.
+
+    An item of which ``most`` words may be edited is cut into one piece more, so
+    at least one piece is left whole wherever the item is found.
+    """
+
+    def __init__(self, names: list[int | None], words: np.ndarray, edges: np.ndarray, share: float) -> None:
+        self.names, self.words, self.edges = pa.array(names, pa.int64()), words, edges
+        self.length = np.diff(edges) - 1
+        self.most = np.minimum((self.length * share + 1e-9).astype(np.int64), self.length - 1)
+        # An edit spoils ``GRAM`` runs of that many words at most; so many of an item's runs must be left.
+        self.left = self.length + 1 - GRAM * (self.most + 1)
+        self.grams = _Filter(window_hashes(words, self.length + 1, GRAM)[2])
+        size = np.minimum(self.length // (self.most + 1), LONGEST_PIECE)
+        self.pieces = []
+        for n in np.unique(size):
+            own = np.flatnonzero(size == n)
+            item = np.repeat(own, self.most[own] + 1)
+            nth = np.arange(len(item)) - np.repeat(np.cumsum(self.most[own] + 1) - self.most[own] - 1, self.most[own] + 1)
+            offset = nth * self.length[item] // (self.most[item] + 1)
+            begin, _, hashes = window_hashes(words, self.length + 1, int(n))
+            hashes = hashes[np.searchsorted(begin, edges[item] + offset)]
+            order = np.argsort(hashes, kind="stable")
+            keys, counts, _ = distinct(hashes)
+            self.pieces.append((int(n), _Filter(keys), keys, counts, np.cumsum(counts) - counts, item[order], offset[order]))
+
+    def _candidates(self, words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, item and stretch of text in which the item may begin, wherever a piece of it is found."""
+        sizes = np.diff(edges)
+        at, _, grams = window_hashes(words, sizes, GRAM)
+        total = np.zeros(len(words) + 1, np.int64)
+        total[at[self.grams(grams)] + 1] = 1
+        total = np.cumsum(total)
+        stretches = int(sizes.max() + self.length.max()) + 1
+        found = [np.zeros(0, np.int64)]
+        for size, maybe, keys, counts, first, items, offsets in self.pieces:
+            at, text, hashes = window_hashes(words, sizes, size)
+            some = np.flatnonzero(maybe(hashes))
+            place = find(keys, hashes[some])
+            some, place = some[place >= 0], place[place >= 0]
+            at, text, ends = at[some], text[some], np.cumsum(counts[place])
+            for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(ends // _AT_ONCE)) + 1):
+                n = counts[place[part]]
+                which = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[place[part]], n)
+                item, in_text = items[which], np.repeat(text[part], n)
+                begin = np.repeat(at[part], n) - offsets[which]
+                most, low, high = self.most[item], edges[in_text], edges[in_text + 1]
+                shared = total[np.minimum(begin + self.length[item] + 2 * most, high)] - total[np.maximum(begin - most, low)]
+                good = shared >= self.left[item]
+                stretch = (begin - low + self.length[item])[good] // (most[good] + 1)
+                found.append(distinct((in_text[good] * len(self.length) + item[good]) * stretches + stretch)[0])
+        pairs, stretch = np.divmod(distinct(np.concatenate(found))[0], stretches)
+        return *np.divmod(pairs, len(self.length)), stretch
 
     def search(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         """Text, item, place and distance of every item found."""
         words, edges = _closed(data, starts)
-        text = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-        at, _, grams = window_hashes(words, np.diff(edges), self.gram)
-        at = at[self.grams[(grams % np.uint64(_FILTER)).astype(np.int64)]]
-        total = np.append(0, np.cumsum(np.bincount(at, minlength=len(words) + self.longest)))
-        begin = np.flatnonzero(reduce(np.logical_or, [total[size:size + len(words)] - total[:len(words)] >= left
-                                                      for size, left in self.shared]))
-        end = edges[text[begin] + 1] - 1
-        pairs = [np.zeros(0, np.int64)]
-        for _, keys in _embedded_samples(words, begin, end, self.reaches):
-            maybe = np.flatnonzero(self.key_filter[(keys % np.uint64(_FILTER)).astype(np.int64)])
-            place = find(self.keys, keys[maybe])
-            maybe, place = maybe[place >= 0], place[place >= 0]
-            n = self.counts[place]
-            which = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(self.first[place], n)
-            pairs.append(np.repeat(begin[maybe], n) * len(self.names) + self.owners[which])
-        pairs = distinct(np.concatenate(pairs))[0]
-        begin, item = np.divmod(pairs, len(self.names))
-        distance = np.full(len(pairs), np.iinfo(np.int32).max, np.int32)
-        padded = np.append(words, np.full(self.longest, _STOP))
-        for length in np.unique(self.length[item]) if len(item) else []:
+        text, item, stretch = self._candidates(words, edges)
+        distance, place = np.zeros(len(text), np.int64), np.zeros(len(text), np.int64)
+        for length in np.unique(self.length[item]):
             same = np.flatnonzero(self.length[item] == length)
-            for own in np.array_split(same, len(same) // 4096 + 1):
-                wanted = self.words[self.edges[item[own]][:, None] + np.arange(length)]
-                seen = padded[begin[own][:, None] + np.arange(length + self.most[item[own][0]])]
-                distance[own] = edit_distances(wanted, seen) if len(own) else distance[own]
+            most = self.most[item[same[0]]]
+            width = length + 4 * most + 1
+            for own in np.array_split(same, len(same) * width // _AT_ONCE + 1):
+                if len(own):
+                    begin = stretch[own] * (most + 1) - length - most
+                    at = (edges[text[own]] + begin)[:, None] + np.arange(width)
+                    inside = (at >= edges[text[own]][:, None]) & (at < edges[text[own] + 1][:, None])
+                    seen = np.where(inside, words[np.where(inside, at, 0)], _STOP)
+                    distance[own], first = best_places(self.words[self.edges[item[own]][:, None] + np.arange(length)], seen)
+                    place[own] = np.maximum(begin + first, 0)
         good = distance <= self.most[item]
-        return text[begin[good]], item[good], begin[good] - edges[text[begin[good]]], distance[good]
+        return text[good], item[good], place[good], distance[good]
+
+
+def _blocks(benchmark: DataFrame, share: float) -> Iterator[Items]:
+    """The items that have words, in blocks of bounded size."""
+
+    def made(block: list) -> Iterator[Items]:
+        words, edges = _closed(*text_bytes(pa.array([r.text for r in block], pa.string())))
+        size = np.diff(edges)
+        full = size > 1
+        if full.any():
+            yield Items([r.item_id for r, x in zip(block, full, strict=True) if x], words[np.repeat(full, size)],
+                        np.append(0, np.cumsum(size[full])), share)
+
+    block, characters = [], 0
+    for row in benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").toLocalIterator():
+        block.append(row)
+        characters += len(row.text)
+        if len(block) == ITEMS_PER_BLOCK or characters >= CHARACTERS_PER_BLOCK:
+            yield from made(block)
+            block, characters = [], 0
+    yield from made(block)
+
+
+def _finder(items: Items) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            data, starts = text_bytes(batch.column(1))
+            for a, b in runs(starts):
+                text, item, at, distance = items.search(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(text + a)), items.names.take(pa.array(item)), pa.array(at),
+                     pa.array(items.length[item]), pa.array(distance.astype(np.int32))],
+                    names=["doc_id", "item_id", "at_word", "n_words", "distance"])
+
+    return batches
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2) -> DataFrame:
     """Where documents hold an item of ``benchmark`` (``item_id``, ``text``) with at most ``share`` of its words edited.
 
     Words are letters and digits with A-Z lower-cased; an edit changes, adds or
-    drops one.  Candidate places come from a random-walk embedding that turns
-    edits into few differing positions, of which many small samples are hashed;
-    each candidate's edit distance is then computed.  Places that share too few
-    words in a row with any item to be that close are not embedded.  Items are
-    searched for in blocks of ``ITEMS_PER_BLOCK``, so their number is not bounded.
+    drops one.  Every such place is found, however long the item is and wherever
+    its edits lie: an item is cut into one piece more than it may have edits, so
+    one piece is whole, and the edit distance is computed around each piece found
+    in a document.  Places that share too few words in a row with any item to be
+    that close are left out before.  Items are searched for in blocks of bounded
+    size, so their number is not bounded.
 
     Returns, for each document and item, the best place: ``doc_id``, ``item_id``,
-    ``at_word``, ``n_words`` of the item, and ``distance``.  Null or empty texts and
+    ``at_word``, ``n_words`` of the item, and ``distance``.  Rows that share a
+    ``doc_id``, or have none, are reported as one document.  Null or empty texts and
     items without words match nothing.
     """
-    rows = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").toLocalIterator()
-    found, block = [], []
-
-    def search(block: list) -> DataFrame:
-        words, edges = _closed(*text_bytes(pa.array([r.text for r in block], pa.string())))
-        full = np.diff(edges) > 1
-        names = np.array([-1 if r.item_id is None else r.item_id for r in block])[full]
-        items = Items(names, words[np.repeat(full, np.diff(edges))], np.append(0, np.cumsum(np.diff(edges)[full])), share) if full.any() else None
-
-        def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in source:
-                data, starts = text_bytes(batch.column(1))
-                for a, b in runs(starts) if items else []:
-                    text, item, at, distance = items.search(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids(batch.column(0))[a:b][text]), pa.array(items.names[item]), pa.array(at),
-                         pa.array(items.length[item]), pa.array(distance)], names=["doc_id", "item_id", "at_word", "n_words", "distance"])
-
-        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(batches, _LEAKS)
-
-    for row in rows:
-        block.append(row)
-        if len(block) == ITEMS_PER_BLOCK:
-            found.append(search(block))
-            block = []
-    if block or not found:
-        found.append(search(block))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    found = [texts.mapInArrow(_finder(items), _LEAKS) for items in _blocks(benchmark, share)]
+    if not found:
+        return docs.sparkSession.createDataFrame([], _LEAKS)
     best = F.min(F.struct("distance", "at_word", "n_words")).alias("best")
     return (reduce(DataFrame.unionAll, found).groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", "best.at_word", "best.n_words", "best.distance"))
