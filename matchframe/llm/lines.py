@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from matchframe.llm.arrays import runs, text_bytes
+from matchframe.llm.repeats import with_keys
 from matchframe.session import checkpoint_dir
 
 _BLANK = " \t\n\x0b\x0c\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_FOUND = "doc_id long, line int, key long, check int, state int"
+_FOUND = "document long, version int, line int, key long, check int, state int"
 DROPPED, OPEN, SHARED = 0, 1, 2
 
 
@@ -24,7 +25,13 @@ def _found(rows: list[np.ndarray], which: np.ndarray | slice, state: int) -> Ite
     columns = [pa.array(x[which]) for x in rows]
     if len(columns[0]):
         yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(columns[0]), state, np.int32))],
-                                         names=["doc_id", "line", "key", "check", "state"])
+                                         names=["document", "version", "line", "key", "check", "state"])
+
+
+def _without_repeats(rows: list[np.ndarray]) -> list[np.ndarray]:
+    new = np.ones(len(rows[0]), bool)
+    new[1:] = np.logical_or.reduce([x[1:] != x[:-1] for x in rows])
+    return [x[new] for x in rows]
 
 
 def _shared_lines(documents: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -41,16 +48,16 @@ def _shared_lines(documents: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         shared = None  # the last key, once enough documents have it
         first = True
         for batch in batches:
-            rows = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)]
+            rows = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(5)]
             if shared is not None:
-                more = (rows[2] == shared[0]) & (rows[3] == shared[1])
+                more = (rows[3] == shared[0]) & (rows[4] == shared[1])
                 yield from _found(rows, more, DROPPED)
                 rows = [x[~more] for x in rows]
             if held is not None:
                 rows = [np.concatenate(x) for x in zip(held, rows, strict=True)]
             if not len(rows[0]):
                 continue
-            doc, _, key, check = rows
+            doc, _, _, key, check = rows
             starts = np.ones(len(key), bool)
             starts[1:] = (key[1:] != key[:-1]) | (check[1:] != check[:-1])
             new = starts.copy()
@@ -65,7 +72,7 @@ def _shared_lines(documents: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                     yield from _found(rows, slice(0, begin[1]), OPEN)
                 first = False
             tail = slice(begin[-1], None)
-            shared, held = ((key[-1], check[-1]), None) if enough[-1] else (None, [x[tail] for x in rows])
+            shared, held = ((key[-1], check[-1]), None) if enough[-1] else (None, _without_repeats([x[tail] for x in rows]))
             first = first and shared is None
         if held is not None:
             yield from _found(held, slice(None), OPEN)
@@ -74,34 +81,35 @@ def _shared_lines(documents: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
 
 @F.arrow_udf(BinaryType())
-def _bitmap(n_lines: pa.Array, dropped: pa.Array) -> pa.Array:
-    """One bit for each line, set if the line stays; compressed."""
+def _bitmap(dropped: pa.Array) -> pa.Array:
+    """One bit for each line up to the last dropped one, set if the line goes; compressed."""
     out = []
-    for n, lines in zip(n_lines.to_pylist(), dropped, strict=True):
-        keep = np.ones(n, bool)
-        keep[lines.values.to_numpy()] = False
-        out.append(zlib.compress(np.packbits(keep).tobytes()))
+    for lines in dropped:
+        at = lines.values.to_numpy()
+        gone = np.zeros(at.max() + 1, bool)
+        gone[at] = True
+        out.append(zlib.compress(np.packbits(gone).tobytes()))
     return pa.array(out, pa.binary())
 
 
 @F.arrow_udf(StringType())
-def _kept_lines(text: pa.Array, keep: pa.Array) -> pa.Array:
-    """Texts without the lines that their bitmap leaves out; only a small range of them is decoded at a time."""
+def _kept_lines(text: pa.Array, dropped: pa.Array) -> pa.Array:
+    """Texts without the lines that their bitmap marks; only a small range of them is decoded at a time."""
     _, starts = text_bytes(text)
     done = [pa.array([], pa.string())]
     for first, last in runs(starts):
         out = text[first:last].to_pylist()
-        for i, bits in enumerate(keep[first:last].to_pylist()):
+        for i, bits in enumerate(dropped[first:last].to_pylist()):
             if bits is not None:
                 lines = (out[i] or "").split("\n")
-                stay = np.unpackbits(np.frombuffer(zlib.decompress(bits), np.uint8), count=len(lines))
-                out[i] = "\n".join(x for x, y in zip(lines, stay.tolist(), strict=True) if y)
+                gone = np.unpackbits(np.frombuffer(zlib.decompress(bits), np.uint8), count=len(lines))
+                out[i] = "\n".join(x for x, y in zip(lines, gone.tolist(), strict=True) if not y)
         done.append(pa.array(out, pa.string()))
     return pa.concat_arrays(done)
 
 
 def shared_line_bitmaps(docs: DataFrame, documents: int = 10, characters: int = 1) -> DataFrame:
-    """Which lines of each document to keep, when lines that ``documents`` documents have are dropped everywhere.
+    """Which lines of each document go, when lines that ``documents`` documents have are dropped everywhere.
 
     Lines are compared without white space at their ends and without regard to
     the case of A-Z; lines shorter than ``characters`` code points after that
@@ -109,37 +117,43 @@ def shared_line_bitmaps(docs: DataFrame, documents: int = 10, characters: int =
     further sort keys, so a line that a third of all documents have is spread
     over many tasks, and each task streams its range.
 
-    Returns ``doc_id``, ``n_dropped`` and ``keep`` (a zlib-compressed bitmap, first line
-    in the highest bit) of the documents that lose lines.  Document ids must be
-    unique; rows without an id are left alone.
+    Rows that share a ``doc_id`` count as one document, whether their texts are
+    equal or not; rows without an id are left alone.
+
+    Returns ``document`` and ``version`` (see :func:`with_keys`), ``n_dropped`` and
+    ``dropped`` (a zlib-compressed bitmap, first line in the highest bit, that ends with
+    the last dropped line) of the texts that lose lines.
     """
     checkpoint_dir(docs.sparkSession)
+    order = ["key", "check", "document", "version", "line"]
     line = F.translate(F.btrim("text", F.lit(_BLANK)), _UPPER, _UPPER.lower())
-    lines = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"),
-                                                     F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .select("doc_id", "line", line.alias("text")).where(F.char_length("text") >= characters)
-             .select("doc_id", "line", F.xxhash64("text").alias("key"), F.hash("text").alias("check")))
-    found = (lines.repartitionByRange("key", "check", "doc_id", "line").sortWithinPartitions("key", "check", "doc_id", "line")
+    keyed, document, version = with_keys(docs.where("doc_id is not null").select("doc_id", "text"))
+    lines = (keyed.select(F.col(document).alias("document"), F.col(version).alias("version"), "text")
+             .select("document", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+             .select("document", "version", "line", line.alias("text")).where(F.char_length("text") >= characters)
+             .select("document", "version", "line", F.xxhash64("text").alias("key"), F.hash("text").alias("check")))
+    found = (lines.repartitionByRange(*order).sortWithinPartitions(*order)
              .mapInArrow(_shared_lines(documents), _FOUND).checkpoint())
     cut = found.where(F.col("state") != DROPPED)
-    shared = (cut.groupBy("key", "check").agg(F.max("state").alias("most"), F.count_distinct("doc_id").alias("docs"))
+    shared = (cut.groupBy("key", "check").agg(F.max("state").alias("most"), F.count_distinct("document").alias("docs"))
               .where((F.col("most") == SHARED) | (F.col("docs") >= documents)).select("key", "check"))
-    dropped = (found.where(F.col("state") == DROPPED).select("doc_id", "line")
-               .unionAll(cut.where(F.col("state") == OPEN).join(shared, ["key", "check"]).select("doc_id", "line")))
-    n_lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                          (F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1).alias("n_lines"))
-    return (dropped.groupBy("doc_id").agg(F.collect_list("line").alias("dropped")).join(n_lines, "doc_id")
-            .select("doc_id", F.size("dropped").alias("n_dropped"), _bitmap("n_lines", "dropped").alias("keep")))
+    dropped = (found.where(F.col("state") == DROPPED).select("document", "version", "line")
+               .unionAll(cut.where(F.col("state") == OPEN).join(shared, ["key", "check"]).select("document", "version", "line")))
+    return (dropped.groupBy("document", "version").agg(F.collect_set("line").alias("dropped"))
+            .select("document", "version", F.size("dropped").alias("n_dropped"), _bitmap("dropped").alias("dropped")))
 
 
 def drop_shared_lines(docs: DataFrame, documents: int = 10, characters: int = 1) -> DataFrame:
     """``docs`` with the lines taken out that :func:`shared_line_bitmaps` marks, and the column ``n_dropped``.
 
-    A text that loses all its lines becomes empty; null texts stay null.  Other
-    columns pass unchanged, except one that is already called ``n_dropped``.
+    Each row gives one row, also if it is repeated.  A text that loses all its
+    lines becomes empty; null texts stay null.  Other columns pass unchanged,
+    except one that is already called ``n_dropped``.
     """
-    marks = shared_line_bitmaps(docs, documents, characters).select(F.col("doc_id").alias("__id"), "n_dropped", "keep")
-    others = [docs[c] for c in docs.columns if c not in ("text", "n_dropped")]
-    return (docs.join(marks, docs["doc_id"] == marks["__id"], "left")
-            .select(*others, _kept_lines(docs["text"], marks["keep"]).alias("text"),
-                    F.coalesce(marks["n_dropped"], F.lit(0)).cast("long").alias("n_dropped")))
+    marks = shared_line_bitmaps(docs, documents, characters).select(
+        F.col("document").alias("__of"), F.col("version").alias("__in"), F.col("n_dropped").alias("__n"), "dropped")
+    keyed, document, version = with_keys(docs)
+    others = [keyed[c] for c in docs.columns if c not in ("text", "n_dropped")]
+    return (keyed.join(marks, (keyed[document] == marks["__of"]) & (keyed[version] == marks["__in"]), "left")
+            .select(*others, _kept_lines(keyed["text"], marks["dropped"]).alias("text"),
+                    F.coalesce(marks["__n"], F.lit(0)).cast("long").alias("n_dropped")))
