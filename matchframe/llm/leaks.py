@@ -7,11 +7,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from matchframe.llm.arrays import distinct, find, runs, text_bytes, window_hashes, word_hashes
-from matchframe.session import new_output_dir
 
 #: Bytes that part words: all of ASCII but letters and digits.
 _BETWEEN = np.ones(256, bool)
@@ -200,10 +200,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2) -> Dat
             .select("doc_id", "item_id", "best.at_word", "best.n_words", "best.distance"))
 
 
+def _holds(items: Items) -> Callable[[Column], Column]:
+    @F.arrow_udf(BooleanType())
+    def holds(texts: pa.Array) -> pa.Array:
+        data, starts = text_bytes(texts)
+        out = np.zeros(len(texts), bool)
+        for a, b in runs(starts):
+            out[a + items.search(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a])[0]] = True
+        return pa.array(out)
+
+    return holds
+
+
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2) -> DataFrame:
-    """The rows of ``docs`` in which :func:`find_leaks` finds no item, unchanged.  Rows without an id stay."""
-    # Spark knows the size of a written table, so it need not shuffle the texts to join a few ids.
-    out = new_output_dir(docs.sparkSession, "leaks")
-    find_leaks(docs, benchmark, share).select(F.col("doc_id").alias("__id")).where("__id is not null").distinct().write.parquet(out)
-    leaks = docs.sparkSession.read.parquet(out)
-    return docs.join(leaks, docs["doc_id"] == leaks["__id"], "left_anti")
+    """The rows of ``docs`` whose text holds no item by the rule of :func:`find_leaks`, unchanged.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    for items in _blocks(benchmark, share):
+        docs = docs.where(~_holds(items)(docs["text"]))
+    return docs

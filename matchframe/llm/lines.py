@@ -118,7 +118,7 @@ def shared_line_bitmaps(docs: DataFrame, documents: int = 10, characters: int =
     over many tasks, and each task streams its range.
 
     Rows that share a ``doc_id`` count as one document, whether their texts are
-    equal or not; rows without an id are left alone.
+    equal or not.  Rows without an id are one document where their texts are equal.
 
     Returns ``document`` and ``version`` (see :func:`with_keys`), ``n_dropped`` and
     ``dropped`` (a zlib-compressed bitmap, first line in the highest bit, that ends with
@@ -127,7 +127,7 @@ def shared_line_bitmaps(docs: DataFrame, documents: int = 10, characters: int =
     checkpoint_dir(docs.sparkSession)
     order = ["key", "check", "document", "version", "line"]
     line = F.translate(F.btrim("text", F.lit(_BLANK)), _UPPER, _UPPER.lower())
-    keyed, document, version = with_keys(docs.where("doc_id is not null").select("doc_id", "text"))
+    keyed, document, version = with_keys(docs.select("doc_id", "text"))
     lines = (keyed.select(F.col(document).alias("document"), F.col(version).alias("version"), "text")
              .select("document", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
              .select("document", "version", "line", line.alias("text")).where(F.char_length("text") >= characters)

@@ -10,7 +10,8 @@ from pyspark.sql.types import LongType
 
 from matchframe.llm.arrays import LOWER, SPACE, runs, text_bytes, word_bounds, xxh64
 from matchframe.llm.components import components
-from matchframe.session import checkpoint_dir
+from matchframe.llm.repeats import with_keys
+from matchframe.session import checkpoint_dir, new_output_dir
 
 BITS = 64
 BANDS = 3
@@ -126,6 +127,16 @@ def close_links(prints: DataFrame, distance: int = 3) -> DataFrame:
             .select(F.col("fp").alias("a"), F.col("nearest.fp").alias("b")).distinct())
 
 
+def _first_of_groups(marked: DataFrame, by: str, distance: int) -> DataFrame:
+    """For each fingerprint ``fp``, the smallest value ``least`` of the column ``by`` in its group."""
+    first = marked.groupBy("fp").agg(F.min(by).alias("first")).checkpoint()
+    groups = components(close_links(first.select("fp"), distance))
+    linked = first.join(groups, first["fp"] == groups["node"]).select("fp", "component", "first")
+    least = linked.groupBy("component").agg(F.min("first").alias("least"))
+    linked = linked.join(least, "component").select("fp", "least")
+    return first.join(linked, "fp", "left").select("fp", F.coalesce("least", "first").alias("least"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 3, distance: int = 3) -> DataFrame:
     """Groups of documents whose fingerprints are linked by steps of ``distance`` or fewer bits.
 
@@ -136,20 +147,26 @@ def near_duplicates(docs: DataFrame, size: int = 3, distance: int = 3) -> DataFr
     """
     checkpoint_dir(docs.sparkSession)
     marked = docs.select("doc_id", fingerprint("text", size).alias("fp")).checkpoint()
-    first = marked.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint()
-    groups = components(close_links(first.select("fp"), distance))
-    linked = first.join(groups, first["fp"] == groups["node"]).select("fp", "component", "first")
-    least = linked.groupBy("component").agg(F.min("first").alias("component_id"))
-    linked = linked.join(least, "component").select("fp", "component_id")
-    of = first.join(linked, "fp", "left").select("fp", F.coalesce("component_id", "first").alias("component_id"))
-    return marked.join(of, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    of = _first_of_groups(marked, "doc_id", distance)
+    return marked.join(of, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+                                        F.col("least").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` that are the first of their group of near duplicates, unchanged.
+    """One row of each group of near duplicates, unchanged: the one with the smallest ``doc_id``.
 
-    Rows without an id always stay.
+    Rows without an id come after all others.  Rows that repeat both id and text
+    of the one that stays, stay too.
     """
-    groups = near_duplicates(docs, size, distance)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["__id"], "left_anti")
+    spark = docs.sparkSession
+    checkpoint_dir(spark)
+    keyed, document, version = with_keys(docs)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col(document).alias("document"), F.col(version).alias("version"))
+    marked = keyed.select(row.alias("row"), fingerprint("text", size).alias("fp")).checkpoint()
+    rows = marked.join(_first_of_groups(marked, "row", distance), "fp").where("row <> least")
+    # Spark knows the size of a written table, so it need not shuffle the texts to join a few rows.
+    out = new_output_dir(spark, "copies")
+    rows.select(F.col("row.document").alias("__of"), F.col("row.version").alias("__in")).distinct().write.parquet(out)
+    copies = spark.read.parquet(out)
+    same = (keyed[document] == copies["__of"]) & (keyed[version] == copies["__in"])
+    return keyed.join(copies, same, "left_anti").drop(document, version)
