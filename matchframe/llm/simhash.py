@@ -155,18 +155,26 @@ def near_duplicates(docs: DataFrame, size: int = 3, distance: int = 3) -> DataFr
 def keep_one_of_each(docs: DataFrame, size: int = 3, distance: int = 3) -> DataFrame:
     """One row of each group of near duplicates, unchanged: the one with the smallest ``doc_id``.
 
-    Rows without an id come after all others.  Rows that repeat both id and text
-    of the one that stays, stay too.
+    Rows without an id come after all others.  Of rows that repeat both id and
+    text, any one stays.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
     keyed, document, version = with_keys(docs)
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col(document).alias("document"), F.col(version).alias("version"))
     marked = keyed.select(row.alias("row"), fingerprint("text", size).alias("fp")).checkpoint()
-    rows = marked.join(_first_of_groups(marked, "row", distance), "fp").where("row <> least")
+    rows = marked.join(_first_of_groups(marked, "row", distance), "fp").groupBy("row", "least").count()
     # Spark knows the size of a written table, so it need not shuffle the texts to join a few rows.
     out = new_output_dir(spark, "copies")
-    rows.select(F.col("row.document").alias("__of"), F.col("row.version").alias("__in")).distinct().write.parquet(out)
-    copies = spark.read.parquet(out)
-    same = (keyed[document] == copies["__of"]) & (keyed[version] == copies["__in"])
-    return keyed.join(copies, same, "left_anti").drop(document, version)
+    (rows.where("row <> least or count > 1")
+     .select(F.col("row.document").alias("__of"), F.col("row.version").alias("__in"), F.expr("row = least").alias("first")).write.parquet(out))
+    fates = spark.read.parquet(out)
+
+    def among(some: DataFrame) -> Column:
+        return (keyed[document] == some["__of"]) & (keyed[version] == some["__in"])
+
+    once = keyed.join(fates, among(fates), "left_anti")
+    repeated = fates.where("first")
+    if not repeated.isEmpty():
+        once = once.unionAll(keyed.join(repeated, among(repeated), "left_semi").dropDuplicates([document, version]))
+    return once.drop(document, version)
