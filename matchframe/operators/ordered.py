@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-_AGG = {"sum": F.sum, "min": F.min, "max": F.max}
+_AGG = {"sum": F.sum, "min": F.min, "max": F.max, "xor": F.bit_xor}
 
 
 def _combine(kind: str, local: Column, carry: Column) -> Column:
@@ -26,6 +26,8 @@ def _combine(kind: str, local: Column, carry: Column) -> Column:
         return F.when(local.isNull() & carry.isNull(), F.lit(None)).otherwise(
             F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0))
         )
+    if kind == "xor":
+        return F.coalesce(local, F.lit(0)).bitwiseXOR(F.coalesce(carry, F.lit(0)))
     if kind == "min":
         return F.least(local, carry)
     return F.greatest(local, carry)
@@ -45,9 +47,9 @@ def largest_group(df: DataFrame, group: list[str]) -> int:
 def running_aggregates(df: DataFrame, group: list[str], order: list[Column],
                        specs: dict[str, tuple[str, Column]], inclusive: bool = False,
                        split: bool = True) -> DataFrame:
-    """Add one column per ``specs`` entry ``name: (kind, expr)``: the sum, min
-    or max of ``expr`` over the rows of the same ``group`` that come before
-    this row in ``order`` (and the row itself when ``inclusive``).
+    """Add one column per ``specs`` entry ``name: (kind, expr)``: the sum, min,
+    max or bitwise xor of ``expr`` over the rows of the same ``group`` that come
+    before this row in ``order`` (and the row itself when ``inclusive``).
 
     With ``split=False`` a plain window is used; pass it only when every group
     is known to stay under :data:`HOT_KEY_ROWS`."""
