@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm import hosts, leaks, lines, ngrams, packing, passages, rules, shards, simhash, substrings
+from matchframe.llm import byte_pairs, hosts, leaks, lines, ngrams, packing, passages, resampling, rules, shards, simhash, substrings
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +57,19 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return packing.pack_documents(_documents(spark, tables_dir), _tokenizer(tokenizer_dir), capacity=2048)
 
 
-def _tokenizer(folder: str | None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _tokenizer(folder: str | None, kind: str = "json") -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}")
+
+
+def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each text's token ids and of the bytes they decode to.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken`` and defaults to the environment variable TOKENIZER_DIR.
+    """
+    ranks = _tokenizer(tokenizer_dir, "tiktoken")
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(_documents(spark, tables_dir), ranks), ranks)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def _fold(folds: int) -> Column:
@@ -88,3 +99,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item with at most a fifth of its words edited, and where."""
     return leaks.find_leaks(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much likelier their words are in the benchmark than in the corpus."""
+    return resampling.resample(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
