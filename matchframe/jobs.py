@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import assignment, matching, overview, reports, scoring, staffing, trends, updates, validation
+from .operators import assignment, best_matching, matching, overview, reports, scoring, staffing, teams, trends, updates, validation
 from .plans.analysis_notebook import run_analysis_notebook
 from .plans.duty_roster import run_duty_roster
 from .plans.report_script import run_report_script
@@ -186,8 +186,20 @@ def capacity_assignment(spark, tables_dir) -> DataFrame:
     return assignment.capacity_assignment(load(spark, tables_dir))
 
 
+def best_overall_assignment(spark, tables_dir) -> DataFrame:
+    return best_matching.best_overall_assignment(load(spark, tables_dir))
+
+
+def stable_matching(spark, tables_dir) -> DataFrame:
+    return best_matching.stable_matching(load(spark, tables_dir))
+
+
 # ----------------------------------------------------------------- staffing
 
+def smallest_team(spark, tables_dir) -> DataFrame:
+    return teams.smallest_team(load(spark, tables_dir))
+
+
 def schedule_conflicts(spark, tables_dir) -> DataFrame:
     return staffing.schedule_conflicts(load(spark, tables_dir))
 

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is designed for.  They are applied by ``build_session``
 # only; jobs never change the settings of a session they are handed.
@@ -66,6 +66,17 @@ def new_output_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/matchframe/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, written to the shared folder and read again.
+
+    A checkpoint keeps what Spark has inferred about its columns.  In loops
+    where each round builds on the last one, that grows until planning takes
+    longer than the work; a table read again starts without it."""
+    out = new_output_dir(df.sparkSession, purpose)
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
+
+
 def nothing_written(error: AnalysisException) -> bool:
     """Whether a read failed because its folder is missing or empty."""
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
