@@ -19,7 +19,7 @@ from .plans.views import register_views
 from .session import new_output_dir
 from .sources.ingest import ingest_tables
 from .streaming import applications as stream_apps
-from .streaming import open_places
+from .streaming import deadline_alerts, open_places
 from .tables import Tables
 
 # Sketch sizes (log2 of buckets) of the approximate distinct counts: about
@@ -388,3 +388,11 @@ def stream_open_places(spark, tables_dir) -> DataFrame:
     stream_apps.await_all(open_places.start_open_places(
         changes, _application_stream(spark, tables_dir), load(spark, tables_dir).request, f"{base}/data", f"{base}/checkpoint"))
     return open_places.open_places_state(spark, f"{base}/data")
+
+
+def stream_deadline_alerts(spark, tables_dir) -> DataFrame:
+    requests = deadline_alerts.read_request_stream(spark, f"{tables_dir.rstrip('/')}/request.parquet")
+    base = new_output_dir(spark, "stream_deadline_alerts")
+    stream_apps.await_all(deadline_alerts.start_deadline_alerts(
+        requests, _application_stream(spark, tables_dir), f"{base}/data", f"{base}/checkpoint"))
+    return deadline_alerts.current_alerts(spark, f"{base}/data")
