@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import assignment, best_matching, matching, overview, reports, scoring, staffing, teams, trends, updates, validation
+from .operators import assignment, best_matching, demand, matching, overview, reports, scoring, staffing, teams, trends, updates, validation
 from .plans.analysis_notebook import run_analysis_notebook
 from .plans.duty_roster import run_duty_roster
 from .plans.report_script import run_report_script
@@ -218,6 +218,14 @@ def staffing_history(spark, tables_dir) -> DataFrame:
     return staffing.staffing_history(db.request, changes, db.raw("volunteer_application"))
 
 
+def city_peak_demand(spark, tables_dir) -> DataFrame:
+    return demand.city_peak_demand(load(spark, tables_dir))
+
+
+def time_to_fill(spark, tables_dir, as_of=None) -> DataFrame:
+    return demand.time_to_fill(load(spark, tables_dir), as_of)
+
+
 # ----------------------------------------------------------------- trends
 
 def monthly_activity(spark, tables_dir) -> DataFrame:
