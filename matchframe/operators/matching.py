@@ -10,9 +10,8 @@ Shapes chosen for scale:
   sharing two skills are ever formed; the skill-less branch pairs skill-less
   people with skill-less requests of the same city, which is exactly its
   output.
-* Pattern joins (titles against interests) broadcast only an interest
-  vocabulary whose size has been counted, and otherwise fall back to exact
-  equi-joins (see :mod:`.patterns`).
+* Pattern joins compare titles with the distinct interests only, a small
+  vocabulary (see :mod:`.patterns`).
 """
 
 from __future__ import annotations
@@ -79,21 +78,18 @@ def applicant_skill_matches(db: Tables) -> DataFrame:
     """For each valid application: requested skills the applicant holds.
 
     In the legacy arithmetic kept here, a pair that applied k times yields k
-    rows, each with k times its count.  The repeat count is a
-    partial-aggregated count per pair, joined back, so a pair with many
-    repeats never has to fit one window partition."""
-    apps = (
+    rows, each with k times its count."""
+    pairs = (
         db.volunteer_application.filter(F.col("is_valid"))
-        .select("request_id", "volunteer_id")
+        .groupBy("request_id", "volunteer_id").agg(F.count(F.lit(1)).alias("k"))
         .join(_request_ids(db), "request_id", "left_semi")
     )
-    vol = db.volunteer.select(F.col("id").alias("volunteer_id"), F.col("name").alias("volunteer_name"))
-    apps = apps.join(vol, "volunteer_id")
-    k = apps.groupBy("request_id", "volunteer_id").agg(F.count(F.lit(1)).alias("k"))
-    m = matched_skill_rows(db, k).groupBy("request_id", "volunteer_id").agg(F.count(F.lit(1)).alias("m"))
+    m = matched_skill_rows(db, pairs).groupBy("request_id", "volunteer_id").agg(F.count(F.lit(1)).alias("m"))
+    names = db.volunteer.select(F.col("id").alias("volunteer_id"), F.col("name").alias("volunteer_name"))
     return (
-        apps.join(k, ["request_id", "volunteer_id"])
-        .join(m, ["request_id", "volunteer_id"], "left")
+        pairs.join(m, ["request_id", "volunteer_id"], "left")
+        .join(names, "volunteer_id")
+        .withColumn("_n", F.explode(F.sequence(F.lit(1).cast("long"), F.col("k"))))
         .select(
             "request_id",
             "volunteer_id",

@@ -14,7 +14,6 @@ from ..functions import completed_years
 from ..tables import Tables
 from .matching import skill_shortfall_rows, valid_pairs
 from .reports import (
-    URGENT_REQUESTS_SQL,
     city_demand_supply,
     hours_per_city,
     urgent_request_rows,
