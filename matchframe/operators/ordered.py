@@ -33,37 +33,18 @@ def _combine(kind: str, local: Column, carry: Column) -> Column:
     return F.greatest(local, carry)
 
 
-# Rows of one key that a single task sorts and scans comfortably; keys known
-# to stay under it use a plain window.
-HOT_KEY_ROWS = 2_000_000
+def in_slices(df: DataFrame, group: list[str], order: list[Column]) -> DataFrame:
+    """The rows in order, dealt into partitions, with the number of theirs in ``_part``.
 
+    Checkpointed: two independent executions of the sort could draw different
+    range bounds, and all uses must see the same partitions."""
+    return df.orderBy(*[F.col(g) for g in group], *order).withColumn("_part", F.spark_partition_id()).checkpoint()
 
-def largest_group(df: DataFrame, group: list[str]) -> int:
-    """Rows in the largest group (0 for an empty frame)."""
-    row = df.groupBy(*group).count().agg(F.max("count").alias("m")).first()
-    return (row["m"] or 0) if row else 0
 
-
-def running_aggregates(df: DataFrame, group: list[str], order: list[Column],
-                       specs: dict[str, tuple[str, Column]], inclusive: bool = False,
-                       split: bool = True) -> DataFrame:
-    """Add one column per ``specs`` entry ``name: (kind, expr)``: the sum, min,
-    max or bitwise xor of ``expr`` over the rows of the same ``group`` that come
-    before this row in ``order`` (and the row itself when ``inclusive``).
-
-    With ``split=False`` a plain window is used; pass it only when every group
-    is known to stay under :data:`HOT_KEY_ROWS`."""
-    frame_end = 0 if inclusive else -1
-    if not split:
-        w = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-        return df.select("*", *[_AGG[kind](expr).over(w).alias(name) for name, (kind, expr) in specs.items()])
-    # Checkpointed: two independent executions of the sort could draw
-    # different range bounds, and both uses must see the same partitions.
-    ranked = (
-        df.orderBy(*[F.col(g) for g in group], *order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint()
-    )
+def running_in_slices(ranked: DataFrame, group: list[str], order: list[Column],
+                      specs: dict[str, tuple[str, Column]], inclusive: bool = False) -> DataFrame:
+    """:func:`running_aggregates` of rows that :func:`in_slices` has dealt by the
+    same ``group`` and ``order``, or of some of them."""
     slices = ranked.groupBy("_part", *group).agg(
         *[_AGG[kind](expr).alias(f"_tot_{name}") for name, (kind, expr) in specs.items()]
     )
@@ -72,18 +53,27 @@ def running_aggregates(df: DataFrame, group: list[str], order: list[Column],
         "_part", *group,
         *[_AGG[kind](f"_tot_{name}").over(earlier).alias(f"_carry_{name}") for name, (kind, _) in specs.items()],
     )
+    frame_end = 0 if inclusive else -1
     within = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     local = ranked.select(
         "*", *[_AGG[kind](expr).over(within).alias(f"_local_{name}") for name, (kind, expr) in specs.items()]
     )
     joined = local.join(carry, ["_part", *group])
     return joined.select(
-        *df.columns,
+        *ranked.columns,
         *[_combine(kind, F.col(f"_local_{name}"), F.col(f"_carry_{name}")).alias(name)
           for name, (kind, _) in specs.items()],
     )
 
 
+def running_aggregates(df: DataFrame, group: list[str], order: list[Column],
+                       specs: dict[str, tuple[str, Column]], inclusive: bool = False) -> DataFrame:
+    """Add one column per ``specs`` entry ``name: (kind, expr)``: the sum, min,
+    max or bitwise xor of ``expr`` over the rows of the same ``group`` that come
+    before this row in ``order`` (and the row itself when ``inclusive``)."""
+    return running_in_slices(in_slices(df, group, order), group, order, specs, inclusive).drop("_part")
+
+
 def number_in_order(df: DataFrame, order: list[Column], name: str = "seq") -> DataFrame:
     """Add consecutive 1-based positions in ``order`` (a running count over
     the whole table) without a single-task window."""

@@ -27,11 +27,8 @@ def sequential(rows):
 
 def check(db):
     expected = sorted(sequential(assignment_candidates(db).collect()))
-    for hot_key_rows in (0, 10 ** 9):
-        # 0 forces the split running aggregates, a large bound the plain windows.
-        got = sorted((r.request_id, r.volunteer_id, round(r.final_score, 6), r.seq)
-                     for r in capacity_assignment(db, hot_key_rows=hot_key_rows).collect())
-        assert got == expected
+    got = sorted((r.request_id, r.volunteer_id, round(r.final_score, 6), r.seq) for r in capacity_assignment(db).collect())
+    assert got == expected
     return got
 
 
