@@ -21,7 +21,9 @@ ITEMS_PER_TASK = 50_000
 FAN_IN = 8
 #: A sequence with no more room than this share is not opened again.
 NEARLY_FULL = 1 / 128
-#: Sequences that a task hands on.  At most one of a best-fit packing is under half full, and two fuller ones never fit together.
+#: Sequences that a task hands on, the emptiest ones.  Two fit together only if one is at most half full, and a best-fit
+#: packing has one such at most.  A round thus joins no more than FAN_IN pairs, and the emptiest are the best partners:
+#: handing on more would save no sequence.
 HANDED_ON = 2_000
 
 

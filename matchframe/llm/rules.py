@@ -115,9 +115,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000)
     Only the text decides a score.  Rules are fitted on at most ``most_labels``
     labelled documents, those whose ids hash lowest; every document is scored.
     Returns ``doc_id`` and ``score``.  Null and empty texts are scored like any
-    other.  Without labels, or with labels of one kind, all scores are alike.
+    other.  Every row gives a row, also if its id is missing or repeated.
+    Without labels, or with labels of one kind, all scores are alike.
     """
     checkpoint_dir(docs.sparkSession)
+    docs = docs.select("doc_id", "text")
     sample = (labels.where("doc_id is not null and label is not null").select(F.col("doc_id").alias("__id"), F.col("label").cast("double"))
               .orderBy(F.xxhash64("__id"), "label").limit(most_labels))
     labelled = (docs.join(F.broadcast(sample), F.col("doc_id") == F.col("__id")).select("label", "text")
