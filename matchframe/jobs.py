@@ -252,6 +252,10 @@ def city_extremes(spark, tables_dir) -> DataFrame:
     return trends.city_extremes(load(spark, tables_dir))
 
 
+def demand_forecast(spark, tables_dir, as_of=None) -> DataFrame:
+    return trends.demand_forecast(load(spark, tables_dir), as_of)
+
+
 def city_month_activity(spark, tables_dir) -> DataFrame:
     return trends.city_month_activity(load(spark, tables_dir))
 

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from matchframe.operators.assignment import assignment_candidates, capacity_assignment
+from matchframe.operators.assignment import assignment_candidates, capacity_assignment, store_roster, update_roster
 from matchframe.tables import Tables
 
 from .golden import golden_tables
 
 
-def sequential(rows):
-    """The greedy rule, one candidate at a time."""
+def sequential(rows, kept=()):
+    """The greedy rule, one candidate at a time, after the places ``kept``."""
     rows = sorted(rows, key=lambda r: (-round(r.final_score, 9), r.request_id, r.volunteer_id))
     taken, spans, out = {}, {}, []
+    for r in kept:
+        taken[r.request_id] = taken.get(r.request_id, 0) + 1
+        spans.setdefault(r.volunteer_id, []).append((r.start, r.end))
     for r in rows:
         if taken.get(r.request_id, 0) >= r.capacity:
             continue
@@ -60,6 +63,22 @@ def test_capacity_and_overlap_are_enforced(spark):
     assert len({v for r, v, _, _ in got if r == 1}) <= 1
 
 
+def test_an_updated_roster_moves_nobody(spark, data_root, scratch):
+    db = Tables.read_parquet(spark, f"{data_root}/odd")
+    early = db.with_table("volunteer_application", db.raw("volunteer_application").filter("modified < '2025-03-01'"))
+    withdrawn = db.raw("volunteer_application").filter("volunteer_id LIKE '%7'").select("volunteer_id").distinct()
+    candidates = {(r.request_id, r.volunteer_id): r for r in assignment_candidates(db).collect()}
+    old = {(r, v) for r, v, _, _ in sequential(assignment_candidates(early).collect())}
+    kept = {p for p in old if not p[1].endswith("7")}
+    rest = [r for p, r in candidates.items() if p not in kept and not p[1].endswith("7")]
+    added = {(r, v) for r, v, _, _ in sequential(rest, [candidates[p] for p in kept])}
+    store_roster(early, scratch)
+    got = {(r.request_id, r.volunteer_id): r.change for r in update_roster(db, withdrawn, scratch).collect()}
+    assert added and old - kept
+    assert got == dict.fromkeys(kept, "kept") | dict.fromkeys(added, "added") | dict.fromkeys(old - kept, "removed")
+    assert {r.change for r in update_roster(db, withdrawn, scratch).collect()} == {"kept"}
+
+
 def test_running_aggregates_match_plain_windows(spark):
     from pyspark.sql import Window, functions as F
 
