@@ -131,7 +131,7 @@ def covered(n: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 def pack(values: np.ndarray) -> bytes:
     """Whole numbers as planes of their bytes: sorted or small ones then compress well in a shuffle."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
 def unpack(data: bytes, dtype: type) -> np.ndarray:

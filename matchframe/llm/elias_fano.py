@@ -1,4 +1,4 @@
-"""Compact monotone sequences that can be searched from a memory-mapped file."""
+"""Compact monotone sequences, and a trie of n-grams made of them, searched from a memory-mapped file."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ CHUNK = 1 << 20
 
 
 class EliasFano:
-    """A sorted sequence of distinct whole numbers in a file, a few bits each above their entropy.
+    """A sorted sequence of whole numbers in a file, a few bits each above their entropy.
 
     The low bytes of each number are stored as they are.  What is left rises
     slowly, so it is stored in unary: one set bit for each number, one clear bit
@@ -52,7 +52,7 @@ class EliasFano:
         return low.view("<u8").reshape(-1) | (high.astype(np.uint64) << np.uint64(8 * self.low_bytes) if self.low_bytes < 8 else np.uint64(0))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each of the sorted ``keys``, or -1; one chunk at a time is decoded."""
+        """The place of each of the sorted ``keys`` among distinct numbers, or -1; one chunk at a time is decoded."""
         place = np.full(len(keys), -1)
         edges = np.append(np.searchsorted(keys, self.firsts), len(keys))
         for i in np.flatnonzero(np.diff(edges)):
@@ -61,3 +61,77 @@ class EliasFano:
             at = np.minimum(np.searchsorted(values, own), len(values) - 1)
             place[edges[i]:edges[i + 1]] = np.where(values[at] == own, at + i * CHUNK, -1)
         return place
+
+    def take(self, places: np.ndarray) -> np.ndarray:
+        """The numbers at sorted ``places``."""
+        out = np.empty(len(places), np.int64)
+        edges = np.append(np.searchsorted(places, np.arange(0, self.n, CHUNK)), len(places))
+        for i in np.flatnonzero(np.diff(edges)):
+            own = slice(edges[i], edges[i + 1])
+            out[own] = self._chunk(i)[places[own] - i * CHUNK]
+        return out
+
+
+class Trie:
+    """Words, pairs and triples with their counts.
+
+    The first of ``levels`` holds sorted hashes of words.  An entry of a later one is
+    the place of its context on the level above, then 32 bits of its last word.
+    N-grams that never occur and lead to none that does are left out.  A level
+    keeps the last words only; rising pointers tell where each context's
+    successors begin, and a word is searched for among those alone.
+    """
+
+    #: Counts of pairs and triples take two bytes: code c over 0 stands for exp((c - 1) * STEP), and 0 for none.
+    STEP = 5e-4
+    _VALUES = np.append(0, np.exp(np.arange(65535) * STEP))
+
+    def __init__(self, levels: list[np.ndarray], counts: list[np.ndarray], file: BinaryIO):
+        seen = [n > 0 for n in counts]
+        for upper, lower, keys in ((1, 2, levels[2]), (0, 1, levels[1])):
+            seen[upper][(keys[seen[lower]] >> np.uint64(32)).astype(np.int64)] = True
+        self.words = EliasFano(levels[0][seen[0]], file)
+        self.counts = EliasFano._store(file, counts[0][seen[0]].astype(np.int64))
+        self.levels = []
+        for depth in (1, 2):
+            keys, place = levels[depth][seen[depth]], np.cumsum(seen[depth - 1]) - 1
+            context = place[(keys >> np.uint64(32)).astype(np.int64)]
+            begins = np.searchsorted(context, np.arange(seen[depth - 1].sum() + 1))
+            with np.errstate(divide="ignore"):
+                codes = np.where(counts[depth] > 0, np.rint(np.log(counts[depth]) / self.STEP) + 1, 0)[seen[depth]]
+            self.levels.append((EliasFano(begins.astype(np.uint64), file), EliasFano._store(file, keys.astype(np.uint32)),
+                                EliasFano._store(file, codes.astype(np.uint16))))
+
+    @classmethod
+    def value(cls, codes: np.ndarray) -> np.ndarray:
+        """The counts that codes stand for."""
+        return cls._VALUES[codes]
+
+    def look_up(self, levels: list[np.ndarray]) -> list[np.ndarray]:
+        """Counts of words, then codes of pairs and of triples, asked for in the form that the trie is made from."""
+        at = self.words.find(levels[0])
+        out = [np.zeros(len(at), np.int64)]
+        out[0][at >= 0] = self.counts[at[at >= 0]]
+        for keys, (pointers, words, codes) in zip(levels[1:], self.levels, strict=True):
+            context = at[(keys >> np.uint64(32)).astype(np.int64)]
+            at = np.full(len(keys), -1)
+            known = np.flatnonzero(context >= 0)
+            at[known] = _search(words, pointers.take(context[known]), pointers.take(context[known] + 1), keys[known].astype(np.uint32))
+            out.append(np.zeros(len(keys), np.uint16))
+            out[-1][at >= 0] = codes[at[at >= 0]]
+        return out
+
+
+def _search(values: np.ndarray, low: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value within its own sorted range of ``values``, or -1."""
+    high, left = end.copy(), np.flatnonzero(low < end)
+    while len(left):
+        middle = (low[left] + high[left]) // 2
+        less = values[middle] < wanted[left]
+        low[left[less]] = middle[less] + 1
+        high[left[~less]] = middle[~less]
+        left = left[low[left] < high[left]]
+    place = np.full(len(wanted), -1)
+    inside = np.flatnonzero(low < end)
+    place[inside] = np.where(values[low[inside]] == wanted[inside], low[inside], -1)
+    return place

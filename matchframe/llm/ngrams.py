@@ -1,4 +1,4 @@
-"""A word bigram model of a corpus and the log probability of each text under it."""
+"""A word trigram model of a corpus and the log probability of each text under it."""
 
 from __future__ import annotations
 
@@ -13,53 +13,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.arrays import distinct, mix, pack, text_bytes, unpack, word_hashes
-from matchframe.llm.elias_fano import EliasFano
+from matchframe.llm.elias_fano import Trie
 from matchframe.llm.lookup import GROUP_BYTES, in_groups, text_size
 
-DISCOUNT = 0.75
-#: Probabilities are stored in one byte: code c over 0 stands for 10 ** ((c - 255) * STEP), and 0 for none.
-STEP = 0.025
-_END = np.uint64(0x5851F42D4C957F2D)
-_NEXT_BITS = np.uint64(28)  # of a pair's 64 bits, for the second word
-_ASKED = "block int, part int, keys binary, counts binary"
-_TOLD = "part int, block int, answers binary"
+#: How many occurrences the estimate from a shorter context weighs as much as, after one word and after two.
+PRIORS = 300.0, 10.0
+#: A context's successors are spread over one in this many blocks, so that a common context fills no task.
+SPREAD = 8
+_END, _START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
+_HALF = np.uint64(32)
+_LOW = np.uint64(2**32 - 1)
+_ASKED = "block int, part int, words binary, pairs binary, triples binary, counts binary"
+_TOLD = "part int, block int, words binary, codes binary"
 
 
-def _code(p: np.ndarray) -> np.ndarray:
-    with np.errstate(divide="ignore"):
-        codes = np.rint(np.log10(p) / STEP) + 255
-    return np.where(p > 0, np.clip(codes, 1, 255), 0).astype(np.uint8)
-
-
-_VALUES = np.append(0, 10 ** ((np.arange(1, 256) - 255) * STEP))
-
-
-def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all texts' words, each text closed by an end; each token's pair with the one before; where texts begin."""
+def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all texts' words, each text closed by an end, and where each text begins, then the end."""
     data, starts = text_bytes(table["text"])
     words, counts = word_hashes(data, starts, lower=True)
     edges = np.append(0, np.cumsum(counts + 1))
     tokens = np.full(edges[-1], _END)
     tokens[np.arange(len(words)) + np.repeat(np.arange(len(counts)), counts)] = words
-    before = np.append(_END, tokens[:-1])
-    pairs = (before >> _NEXT_BITS << _NEXT_BITS) | (tokens >> (np.uint64(64) - _NEXT_BITS))
-    return tokens, pairs, edges
-
-
-def _dealt(keys: np.ndarray, deal: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys ordered by their block, and where each block begins."""
-    to = (mix(deal) % np.uint64(blocks)).astype(np.int64)
-    order = np.argsort(to, kind="stable")
-    return order, np.searchsorted(to[order], np.arange(blocks + 1))
-
-
-def _contexts(keys: np.ndarray) -> np.ndarray:
-    return keys >> _NEXT_BITS
-
-
-def _word_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    _, _, place = distinct(keys)
-    return np.bincount(place, weights=counts).astype(np.uint32)[place]
+    return tokens, edges
 
 
 def vocabulary(docs: DataFrame, blocks: int) -> tuple[int, int]:
@@ -67,9 +42,11 @@ def vocabulary(docs: DataFrame, blocks: int) -> tuple[int, int]:
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, _, _ = _tokens(pa.Table.from_batches([batch]))
+            tokens, _ = _tokens(pa.Table.from_batches([batch]))
             keys = distinct(tokens)[0]
-            order, cuts = _dealt(keys, keys, blocks)
+            to = (mix(keys) % np.uint64(blocks)).astype(np.int64)
+            order = np.argsort(to, kind="stable")
+            cuts = np.searchsorted(to[order], np.arange(blocks + 1))
             full = np.flatnonzero(np.diff(cuts))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(full, pa.int32()), pa.array([pack(keys[order[cuts[b]:cuts[b + 1]]]) for b in full], pa.binary()),
@@ -84,53 +61,108 @@ def vocabulary(docs: DataFrame, blocks: int) -> tuple[int, int]:
     return found[0] or 0, found[1] or 0
 
 
-def _pair_codes(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Build this block's trie and look all keys up: a seen pair's own share, and its context's share for unseen words.
+class _Grams:
+    """The distinct words, pairs and triples of a group of texts, dealt to blocks as small tries.
 
-    Contexts are the first level and lead to their successors, which are
-    numbered relative to their context on the second.  Both levels and the
-    quantised probabilities lie in a file that is mapped, not loaded.
+    An n-gram goes to a block by its first word, moved on by its other words.
+    Each block gets the words and pairs that its n-grams begin with, too: a pair
+    names its first word, and a triple its first pair, by their place in the
+    message.
     """
-    asked, _, place = distinct(keys)
-    total = np.bincount(place, weights=counts).astype(np.int64)
-    seen = total > 0
-    pairs, n = asked[seen], total[seen]
-    new = np.append(True, _contexts(pairs[1:]) != _contexts(pairs[:-1]))[:len(pairs)]
-    begin = np.flatnonzero(new)
-    rank = np.cumsum(new) - 1
-    codes = np.zeros((len(asked), 2), np.uint8)
-    codes[:, 1] = 255
-    if len(pairs):
-        mask = (np.uint64(1) << _NEXT_BITS) - np.uint64(1)
-        often = np.add.reduceat(n, begin)
-        with TemporaryFile() as file:
-            contexts = EliasFano(_contexts(pairs[begin]), file)
-            successors = EliasFano(rank.astype(np.uint64) << _NEXT_BITS | pairs & mask, file)
-            shares = EliasFano._store(file, _code((n - DISCOUNT) / often[rank]))
-            rests = EliasFano._store(file, _code(DISCOUNT * np.diff(np.append(begin, len(pairs))) / often))
-            at = contexts.find(_contexts(asked))
-            known = at >= 0
-            found = successors.find(at[known].astype(np.uint64) << _NEXT_BITS | asked[known] & mask)
-            codes[known, 0] = np.where(found >= 0, shares[found], 0)
-            codes[known, 1] = rests[at[known]]
-            del shares, rests, contexts, successors
-    return codes.view(np.uint16).reshape(-1)[place]
+
+    def __init__(self, table: pa.Table, blocks: int):
+        tokens, self.edges = _tokens(table)
+        begin, n = self.edges[:-1], len(tokens)
+        words, _, word = distinct(np.append(tokens, _START))
+        word = word.astype(np.uint64)
+        before = np.append(word[-1], word[:-1])
+        before[self.edges] = word[-1]
+        pairs, _, pair = distinct(before << _HALF | word)  # the last one is the pair of two starts
+        context = np.append(pair[-1], pair[:-1])[:n]
+        context[begin] = pair[-1]
+        triples, _, triple = distinct(context.astype(np.uint64) << _HALF | word[:n])
+        self.word, self.pair, self.triple = word[:n].astype(np.int64), pair[:n], triple
+        self.sizes = len(words), len(pairs), len(triples)
+
+        first, second = (pairs >> _HALF).astype(np.int64), (pairs & _LOW).astype(np.int64)
+        context, third = (triples >> _HALF).astype(np.int64), (triples & _LOW).astype(np.int64)
+        home, step = mix(words) % np.uint64(blocks), np.uint64(ceil(blocks / SPREAD))
+        to_pairs = (home[first] + mix(words[second]) % step) % np.uint64(blocks)
+        to_triples = (home[first[context]] + mix(words[second[context]] + mix(words[third])) % step) % np.uint64(blocks)
+        self.order = np.argsort(to_triples.astype(np.uint16) if blocks < 1 << 16 else to_triples, kind="stable")
+        to_triples, context, third = to_triples[self.order], context[self.order], third[self.order]
+        nodes, _, at = distinct(np.concatenate([to_pairs << _HALF | np.arange(len(pairs), dtype=np.uint64),
+                                                to_triples << _HALF | context.astype(np.uint64)]))
+        self.at_pairs, context = at[:len(pairs)], at[len(pairs):]
+        own = (nodes & _LOW).astype(np.int64)
+        tops, _, at = distinct(np.concatenate([home << _HALF | np.arange(len(words), dtype=np.uint64),
+                                               nodes >> _HALF << _HALF | first[own].astype(np.uint64)]))
+        self.at_words, first = at[:len(words)], at[len(words):]
+
+        self.cuts = [np.searchsorted(x, np.arange(blocks + 1, dtype=np.uint64)) for x in (tops >> _HALF, nodes >> _HALF, to_triples)]
+        self.tops = words[(tops & _LOW).astype(np.int64)]
+        short = words >> _HALF
+        self.nodes = (first - self.cuts[0][(nodes >> _HALF).astype(np.int64)]).astype(np.uint64) << _HALF | short[second[own]]
+        self.leaves = (context - self.cuts[1][to_triples.astype(np.int64)]).astype(np.uint64) << _HALF | short[third]
+
+    def counts(self, learn: np.ndarray) -> list[np.ndarray]:
+        """How often each word, pair and triple that is sent occurs where ``learn`` is true."""
+        own = [np.bincount(place[learn], minlength=size).astype(np.uint32)
+               for place, size in zip((self.word, self.pair, self.triple), self.sizes, strict=True)]
+        sent = [np.zeros(len(self.tops), np.uint32), np.zeros(len(self.nodes), np.uint32), own[2][self.order]]
+        sent[0][self.at_words], sent[1][self.at_pairs] = own[:2]
+        return sent
+
+    def per_token(self, words: np.ndarray, codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The answers for each token's word, pair and triple."""
+        triples = np.empty(self.sizes[2], codes[1].dtype)
+        triples[self.order] = codes[1]
+        return words[self.at_words][self.word], codes[0][self.at_pairs][self.pair], triples[self.triple]
+
+
+def _answer(messages: pa.Table) -> tuple[list[bytes], list[bytes]]:
+    """Merge all groups' tries of a block into one, and look up every n-gram that they ask for."""
+    words, pairs, triples = ([unpack(x.as_buffer(), np.uint64) for x in messages[c]] for c in ("words", "pairs", "triples"))
+    sizes = np.array([[len(x) for x in level] for level in (words, pairs, triples)])
+    counts = [np.split(unpack(x.as_buffer(), np.uint32), np.cumsum(n)[:2]) for x, n in zip(messages["counts"], sizes.T, strict=True)]
+    levels, places, sums = [], [], []
+    for depth, level in enumerate((words, pairs, triples)):
+        keys = np.concatenate(level)
+        if depth:  # a context's place in its message becomes its place in the block
+            base = np.repeat(np.cumsum(sizes[depth - 1]) - sizes[depth - 1], sizes[depth])
+            keys = places[-1][(keys >> _HALF).astype(np.int64) + base].astype(np.uint64) << _HALF | keys & _LOW
+        keys, _, place = distinct(keys)
+        levels.append(keys)
+        places.append(place)
+        sums.append(np.bincount(place, weights=np.concatenate([c[depth] for c in counts]), minlength=len(keys)))
+    with TemporaryFile() as file:
+        trie = Trie(levels, sums, file)
+        known, *codes = trie.look_up(levels)
+        del trie
+    edges = [np.append(0, np.cumsum(n)) for n in sizes]
+    told = [known[places[0]], codes[0][places[1]], codes[1][places[2]]]
+    parts = [[x[a:b] for a, b in zip(e, e[1:])] for x, e in zip(told, edges, strict=True)]
+    return [pack(x) for x in parts[0]], [pack(np.concatenate(x)) for x in zip(*parts[1:], strict=True)]
 
 
 def log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
     """Each text's log10 probability under a model learned from the documents where ``training`` is true.
 
     Texts are their words, split at ASCII white space with A-Z lower-cased, and
-    an end.  The model takes a bigram's count less a discount and shares the
-    rest out by single words, counted with one added.  It is cut into blocks by
-    a word's hash.  Each group of documents sends its distinct words and pairs
-    with their counts to those blocks, and gets their probabilities back, so
-    no task holds the whole model and it may grow with the corpus.
+    an end.  A word's share after the two words before it is smoothed with its
+    share after one word, as if ``PRIORS`` more occurrences followed that, and that
+    one likewise with its share of all tokens, counted with one added.
+
+    The n-grams form a trie that is cut into blocks.  Each group of documents
+    sends its distinct n-grams with their counts to those blocks, and gets their
+    totals back, so no task holds the whole model and it may grow with the
+    corpus.  The successors of one context lie in many blocks once there are
+    many, so the trie stores counts; shares are taken where texts are scored.
 
     Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens that the
     training texts have), ``train_tokens``, ``base_score`` (single words only) and
-    ``score``.  A null or empty text is an end alone.  An empty table gives an
-    empty result.
+    ``score``.  A null or empty text is an end alone.  Where ``training`` is null it
+    counts as false.  An empty table gives an empty result.
     """
     size = text_size(docs)
     blocks = max(1, ceil(size / GROUP_BYTES))
@@ -138,44 +170,44 @@ def log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
     groups = in_groups(docs, size, GROUP_BYTES, F.coalesce(training, F.lit(False)).alias("training"))
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        tokens, pairs, edges = _tokens(table)
-        learn = np.repeat(table["training"].to_numpy(), np.diff(edges))
+        grams = _Grams(table, blocks)
+        counts = grams.counts(np.repeat(table["training"].to_numpy(), np.diff(grams.edges)))
         rows = []
-        for kind, all_keys in enumerate((tokens, pairs)):
-            keys, _, place = distinct(all_keys)
-            counts = np.bincount(place[learn], minlength=len(keys)).astype(np.uint32)
-            order, cuts = _dealt(keys, _contexts(keys) if kind else keys, blocks)
-            rows += [(kind * blocks + b, key[0].as_py(), pack(keys[own]), pack(counts[own]))
-                     for b in np.flatnonzero(np.diff(cuts)) if len(own := order[cuts[b]:cuts[b + 1]])]
-        return pa.table([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)],
-                        names=["block", "part", "keys", "counts"])
-
-    def tell(key: tuple, messages: pa.Table) -> pa.Table:
-        sent = [unpack(x.as_buffer(), np.uint64) for x in messages["keys"]]
-        keys, counts = np.concatenate(sent), np.concatenate([unpack(x.as_buffer(), np.uint32) for x in messages["counts"]])
-        answers = (_word_counts if key[0].as_py() < blocks else _pair_codes)(keys, counts)
-        edges = np.cumsum([0, *map(len, sent)])
+        for block in range(blocks):
+            own = [slice(cut[block], cut[block + 1]) for cut in grams.cuts]
+            if own[0].start < own[0].stop:
+                rows.append((block, key[0].as_py(), *(pack(x[s]) for x, s in zip((grams.tops, grams.nodes, grams.leaves), own, strict=True)),
+                             pack(np.concatenate([x[s] for x, s in zip(counts, own, strict=True)]))))
+        return pa.table([pa.array(x, pa.binary() if i > 1 else pa.int32()) for i, x in enumerate(zip(*rows, strict=True))],
+                        names=[x.split()[0] for x in _ASKED.split(", ")])
+
+    def tell(messages: pa.Table) -> pa.Table:
+        words, codes = _answer(messages)
         return pa.table({"part": messages["part"], "block": messages["block"],
-                         "answers": pa.array([pack(answers[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())})
+                         "words": pa.array(words, pa.binary()), "codes": pa.array(codes, pa.binary())})
 
     told = groups.groupBy("part").applyInArrow(ask, _ASKED).groupBy("block").applyInArrow(tell, _TOLD)
 
     def score(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
-        tokens, pairs, edges = _tokens(table)
-        said = dict(zip(told["block"].to_pylist(), told["answers"], strict=True))
-        answers = []
-        for kind, all_keys in enumerate((tokens, pairs)):
-            keys, _, place = distinct(all_keys)
-            order, cuts = _dealt(keys, _contexts(keys) if kind else keys, blocks)
-            own = np.empty(len(keys), np.uint16 if kind else np.uint32)
-            own[order] = np.concatenate([unpack(said[kind * blocks + b].as_buffer(), own.dtype) for b in np.flatnonzero(np.diff(cuts))])
-            answers.append(own[place])
-        counts, codes = answers
-        base = (counts + 1.0) / (n_tokens + n_words + 1)
-        p = _VALUES[codes & 255] + _VALUES[codes >> 8] * base
-        begin = edges[:-1]
-        return pa.table({"doc_id": table["doc_id"], "training": table["training"], "n_tokens": np.diff(edges),
-                         "n_known": np.add.reduceat((counts > 0).astype(np.int64), begin), "train_tokens": np.full(len(begin), n_tokens),
+        grams = _Grams(table, blocks)
+        told = told.sort_by("block")
+        codes = [np.split(unpack(x.as_buffer(), np.uint16), [np.diff(grams.cuts[1])[b]])
+                 for x, b in zip(told["codes"], told["block"].to_pylist(), strict=True)]
+        words, pairs, triples = grams.per_token(np.concatenate([unpack(x.as_buffer(), np.int64) for x in told["words"]]),
+                                                [np.concatenate(x) for x in zip(*codes, strict=True)])
+        pairs, triples = Trie.value(pairs), Trie.value(triples)
+        begin, texts = grams.edges[:-1], words[grams.edges[1] - 1]  # each training text has one end, and one start
+
+        def before(counts: np.ndarray) -> np.ndarray:
+            shifted = np.append(0, counts[:-1])
+            shifted[begin] = texts
+            return shifted
+
+        base = (words + 1.0) / (n_tokens + n_words + 1)
+        p = (pairs + PRIORS[0] * base) / (before(words) + PRIORS[0])
+        p = (triples + PRIORS[1] * p) / (before(pairs) + PRIORS[1])
+        return pa.table({"doc_id": table["doc_id"], "training": table["training"], "n_tokens": np.diff(grams.edges),
+                         "n_known": np.add.reduceat((words > 0).astype(np.int64), begin), "train_tokens": np.full(len(begin), n_tokens),
                          "base_score": np.add.reduceat(np.log10(base), begin), "score": np.add.reduceat(np.log10(p), begin)})
 
     return groups.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(
