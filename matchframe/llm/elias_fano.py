@@ -73,51 +73,46 @@ class EliasFano:
 
 
 class Trie:
-    """Words, pairs and triples with their counts.
+    """Pairs and triples of words with their counts.
 
-    The first of ``levels`` holds sorted hashes of words.  An entry of a later one is
+    The first of ``levels`` holds sorted hashes of first words.  An entry of a later one is
     the place of its context on the level above, then 32 bits of its last word.
     N-grams that never occur and lead to none that does are left out.  A level
     keeps the last words only; rising pointers tell where each context's
     successors begin, and a word is searched for among those alone.
     """
 
-    #: Counts of pairs and triples take two bytes: code c over 0 stands for exp((c - 1) * STEP), and 0 for none.
-    STEP = 5e-4
-    _VALUES = np.append(0, np.exp(np.arange(65535) * STEP))
+    #: What the one-byte codes of pairs' and triples' counts stand for: exact up to 127, then in steps of 22%.
+    VALUES = np.append(np.arange(128), 127 * 1.22 ** np.arange(1, 129))
 
     def __init__(self, levels: list[np.ndarray], counts: list[np.ndarray], file: BinaryIO):
-        seen = [n > 0 for n in counts]
+        seen = [np.zeros(len(levels[0]), bool), *(n > 0 for n in counts)]
         for upper, lower, keys in ((1, 2, levels[2]), (0, 1, levels[1])):
             seen[upper][(keys[seen[lower]] >> np.uint64(32)).astype(np.int64)] = True
         self.words = EliasFano(levels[0][seen[0]], file)
-        self.counts = EliasFano._store(file, counts[0][seen[0]].astype(np.int64))
         self.levels = []
         for depth in (1, 2):
             keys, place = levels[depth][seen[depth]], np.cumsum(seen[depth - 1]) - 1
             context = place[(keys >> np.uint64(32)).astype(np.int64)]
             begins = np.searchsorted(context, np.arange(seen[depth - 1].sum() + 1))
-            with np.errstate(divide="ignore"):
-                codes = np.where(counts[depth] > 0, np.rint(np.log(counts[depth]) / self.STEP) + 1, 0)[seen[depth]]
             self.levels.append((EliasFano(begins.astype(np.uint64), file), EliasFano._store(file, keys.astype(np.uint32)),
-                                EliasFano._store(file, codes.astype(np.uint16))))
+                                EliasFano._store(file, self.code(counts[depth - 1][seen[depth]]))))
 
     @classmethod
-    def value(cls, codes: np.ndarray) -> np.ndarray:
-        """The counts that codes stand for."""
-        return cls._VALUES[codes]
+    def code(cls, counts: np.ndarray) -> np.ndarray:
+        """The code of the value closest to each count."""
+        return np.searchsorted((cls.VALUES[1:] + cls.VALUES[:-1]) / 2, counts).astype(np.uint8)
 
     def look_up(self, levels: list[np.ndarray]) -> list[np.ndarray]:
-        """Counts of words, then codes of pairs and of triples, asked for in the form that the trie is made from."""
+        """The codes of pairs and of triples, asked for in the form that the trie is made from."""
         at = self.words.find(levels[0])
-        out = [np.zeros(len(at), np.int64)]
-        out[0][at >= 0] = self.counts[at[at >= 0]]
+        out = []
         for keys, (pointers, words, codes) in zip(levels[1:], self.levels, strict=True):
             context = at[(keys >> np.uint64(32)).astype(np.int64)]
             at = np.full(len(keys), -1)
             known = np.flatnonzero(context >= 0)
             at[known] = _search(words, pointers.take(context[known]), pointers.take(context[known] + 1), keys[known].astype(np.uint32))
-            out.append(np.zeros(len(keys), np.uint16))
+            out.append(np.zeros(len(keys), np.uint8))
             out[-1][at >= 0] = codes[at[at >= 0]]
         return out
 

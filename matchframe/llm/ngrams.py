@@ -9,24 +9,41 @@ from tempfile import TemporaryFile
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.arrays import distinct, mix, pack, text_bytes, unpack, word_hashes
 from matchframe.llm.elias_fano import Trie
-from matchframe.llm.lookup import GROUP_BYTES, in_groups, text_size
+from matchframe.llm.lookup import in_groups, text_size
 
+GROUP_BYTES = 8 << 20
 #: How many occurrences the estimate from a shorter context weighs as much as, after one word and after two.
 PRIORS = 300.0, 10.0
-#: A context's successors are spread over one in this many blocks, so that a common context fills no task.
+#: The pairs that begin with one word are spread over one in this many blocks, so that a common word fills no task.
 SPREAD = 8
 _END, _START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _HALF = np.uint64(32)
+_SECOND = np.uint64(28)  # of a pair's 64 bits, for the second word
 _LOW = np.uint64(2**32 - 1)
 _ASKED = "block int, part int, words binary, pairs binary, triples binary, counts binary"
 _TOLD = "part int, block int, words binary, codes binary"
 
 
+def _squeeze(values: np.ndarray) -> bytes:
+    return zstandard.compress(pack(values), 1)
+
+
+def _unsqueeze(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
+    return [unpack(zstandard.decompress(x.as_buffer()), dtype) for x in column]
+
+
+def _steps(keys: np.ndarray) -> np.ndarray:
+    """Keys with their rising upper halves as steps, which compress well."""
+    upper = keys >> _HALF
+    return np.diff(upper, prepend=np.uint64(0)) << _HALF | keys & _LOW
+
+
 def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all texts' words, each text closed by an end, and where each text begins, then the end."""
     data, starts = text_bytes(table["text"])
@@ -62,12 +79,11 @@ def vocabulary(docs: DataFrame, blocks: int) -> tuple[int, int]:
 
 
 class _Grams:
-    """The distinct words, pairs and triples of a group of texts, dealt to blocks as small tries.
+    """The distinct words, pairs and triples of a group of texts, dealt to blocks.
 
-    An n-gram goes to a block by its first word, moved on by its other words.
-    Each block gets the words and pairs that its n-grams begin with, too: a pair
-    names its first word, and a triple its first pair, by their place in the
-    message.
+    A pair goes to a block by its first word, moved on by its second one, and is
+    named by a hash of both.  A triple follows the pair that it begins with, and is
+    named by that pair's place in the message and a hash of its last word.
     """
 
     def __init__(self, table: pa.Table, blocks: int):
@@ -81,68 +97,63 @@ class _Grams:
         context = np.append(pair[-1], pair[:-1])[:n]
         context[begin] = pair[-1]
         triples, _, triple = distinct(context.astype(np.uint64) << _HALF | word[:n])
-        self.word, self.pair, self.triple = word[:n].astype(np.int64), pair[:n], triple
-        self.sizes = len(words), len(pairs), len(triples)
+        self.places = word[:n].astype(np.int64), pair[:n], triple
 
         first, second = (pairs >> _HALF).astype(np.int64), (pairs & _LOW).astype(np.int64)
         context, third = (triples >> _HALF).astype(np.int64), (triples & _LOW).astype(np.int64)
-        home, step = mix(words) % np.uint64(blocks), np.uint64(ceil(blocks / SPREAD))
-        to_pairs = (home[first] + mix(words[second]) % step) % np.uint64(blocks)
-        to_triples = (home[first[context]] + mix(words[second[context]] + mix(words[third])) % step) % np.uint64(blocks)
-        self.order = np.argsort(to_triples.astype(np.uint16) if blocks < 1 << 16 else to_triples, kind="stable")
-        to_triples, context, third = to_triples[self.order], context[self.order], third[self.order]
-        nodes, _, at = distinct(np.concatenate([to_pairs << _HALF | np.arange(len(pairs), dtype=np.uint64),
-                                                to_triples << _HALF | context.astype(np.uint64)]))
-        self.at_pairs, context = at[:len(pairs)], at[len(pairs):]
-        own = (nodes & _LOW).astype(np.int64)
-        tops, _, at = distinct(np.concatenate([home << _HALF | np.arange(len(words), dtype=np.uint64),
-                                               nodes >> _HALF << _HALF | first[own].astype(np.uint64)]))
-        self.at_words, first = at[:len(words)], at[len(words):]
-
-        self.cuts = [np.searchsorted(x, np.arange(blocks + 1, dtype=np.uint64)) for x in (tops >> _HALF, nodes >> _HALF, to_triples)]
-        self.tops = words[(tops & _LOW).astype(np.int64)]
-        short = words >> _HALF
-        self.nodes = (first - self.cuts[0][(nodes >> _HALF).astype(np.int64)]).astype(np.uint64) << _HALF | short[second[own]]
-        self.leaves = (context - self.cuts[1][to_triples.astype(np.int64)]).astype(np.uint64) << _HALF | short[third]
+        home = mix(words) % np.uint64(blocks)
+        to_pairs = (home[first] + mix(words)[second] % np.uint64(ceil(blocks / SPREAD))) % np.uint64(blocks)
+        self.orders, self.cuts = [], []
+        for to in (home, to_pairs, to_pairs[context]):
+            self.orders.append(np.argsort(to, kind="stable"))
+            self.cuts.append(np.searchsorted(to[self.orders[-1]], np.arange(blocks + 1, dtype=np.uint64)))
+        within = np.empty(len(pairs), np.int64)
+        within[self.orders[1]] = np.arange(len(pairs))
+        within -= self.cuts[1][to_pairs.astype(np.int64)]
+        names = (words, words[first] >> _SECOND << _SECOND | words[second] >> (np.uint64(64) - _SECOND),
+                 within[context].astype(np.uint64) << _HALF | words[third] >> np.uint64(40))
+        self.names = [x[order] for x, order in zip(names, self.orders, strict=True)]
 
     def counts(self, learn: np.ndarray) -> list[np.ndarray]:
-        """How often each word, pair and triple that is sent occurs where ``learn`` is true."""
-        own = [np.bincount(place[learn], minlength=size).astype(np.uint32)
-               for place, size in zip((self.word, self.pair, self.triple), self.sizes, strict=True)]
-        sent = [np.zeros(len(self.tops), np.uint32), np.zeros(len(self.nodes), np.uint32), own[2][self.order]]
-        sent[0][self.at_words], sent[1][self.at_pairs] = own[:2]
-        return sent
-
-    def per_token(self, words: np.ndarray, codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How often each word, pair and triple occurs where ``learn`` is true."""
+        return [np.bincount(place[learn], minlength=len(order)).astype(np.uint32)[order]
+                for place, order in zip(self.places, self.orders, strict=True)]
+
+    def per_token(self, answers: list[np.ndarray]) -> list[np.ndarray]:
         """The answers for each token's word, pair and triple."""
-        triples = np.empty(self.sizes[2], codes[1].dtype)
-        triples[self.order] = codes[1]
-        return words[self.at_words][self.word], codes[0][self.at_pairs][self.pair], triples[self.triple]
+        out = []
+        for place, order, told in zip(self.places, self.orders, answers, strict=True):
+            own = np.empty_like(told)
+            own[order] = told
+            out.append(own[place])
+        return out
 
 
 def _answer(messages: pa.Table) -> tuple[list[bytes], list[bytes]]:
-    """Merge all groups' tries of a block into one, and look up every n-gram that they ask for."""
-    words, pairs, triples = ([unpack(x.as_buffer(), np.uint64) for x in messages[c]] for c in ("words", "pairs", "triples"))
-    sizes = np.array([[len(x) for x in level] for level in (words, pairs, triples)])
-    counts = [np.split(unpack(x.as_buffer(), np.uint32), np.cumsum(n)[:2]) for x, n in zip(messages["counts"], sizes.T, strict=True)]
-    levels, places, sums = [], [], []
-    for depth, level in enumerate((words, pairs, triples)):
-        keys = np.concatenate(level)
-        if depth:  # a context's place in its message becomes its place in the block
-            base = np.repeat(np.cumsum(sizes[depth - 1]) - sizes[depth - 1], sizes[depth])
-            keys = places[-1][(keys >> _HALF).astype(np.int64) + base].astype(np.uint64) << _HALF | keys & _LOW
+    """Merge all groups' n-grams of a block into one trie, and look up every n-gram that they ask for."""
+    sent = [_unsqueeze(messages[c], np.uint64) for c in ("words", "pairs", "triples")]
+    sizes = np.array([[len(x) for x in level] for level in sent])
+    counts = [np.split(x, np.cumsum(n)[:2]) for x, n in zip(_unsqueeze(messages["counts"], np.uint32), sizes.T, strict=True)]
+    base = np.repeat(np.cumsum(sizes[1]) - sizes[1], sizes[2])
+    context = np.concatenate([np.cumsum(x >> _HALF).astype(np.int64) for x in sent[2]]) + base
+    last = np.concatenate(sent[2]) & _LOW
+
+    def total(keys: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys, _, place = distinct(keys)
-        levels.append(keys)
-        places.append(place)
-        sums.append(np.bincount(place, weights=np.concatenate([c[depth] for c in counts]), minlength=len(keys)))
+        return keys, place, np.bincount(place, weights=np.concatenate([c[depth] for c in counts]), minlength=len(keys))
+
+    words, at_words, n_words = total(np.concatenate(sent[0]), 0)
+    pairs, at_pairs, n_pairs = total(np.concatenate(sent[1]), 1)
+    triples, at_triples, n_triples = total(at_pairs[context].astype(np.uint64) << _HALF | last, 2)
+    firsts, _, first = distinct(pairs >> _SECOND)
+    pairs = first.astype(np.uint64) << _HALF | pairs & ((np.uint64(1) << _SECOND) - np.uint64(1))
     with TemporaryFile() as file:
-        trie = Trie(levels, sums, file)
-        known, *codes = trie.look_up(levels)
+        trie = Trie([firsts, pairs, triples], [n_pairs, n_triples], file)
+        codes = trie.look_up([firsts, pairs, triples])
         del trie
-    edges = [np.append(0, np.cumsum(n)) for n in sizes]
-    told = [known[places[0]], codes[0][places[1]], codes[1][places[2]]]
-    parts = [[x[a:b] for a, b in zip(e, e[1:])] for x, e in zip(told, edges, strict=True)]
-    return [pack(x) for x in parts[0]], [pack(np.concatenate(x)) for x in zip(*parts[1:], strict=True)]
+    told = n_words.astype(np.int64)[at_words], codes[0][at_pairs], codes[1][at_triples]
+    parts = [np.split(x, np.cumsum(n)[:-1]) for x, n in zip(told, sizes, strict=True)]
+    return [_squeeze(x) for x in parts[0]], [_squeeze(np.concatenate(x)) for x in zip(*parts[1:], strict=True)]
 
 
 def log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
@@ -156,7 +167,7 @@ def log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
     The n-grams form a trie that is cut into blocks.  Each group of documents
     sends its distinct n-grams with their counts to those blocks, and gets their
     totals back, so no task holds the whole model and it may grow with the
-    corpus.  The successors of one context lie in many blocks once there are
+    corpus.  The successors of one word lie in many blocks once there are
     many, so the trie stores counts; shares are taken where texts are scored.
 
     Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens that the
@@ -175,9 +186,10 @@ def log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
         rows = []
         for block in range(blocks):
             own = [slice(cut[block], cut[block + 1]) for cut in grams.cuts]
-            if own[0].start < own[0].stop:
-                rows.append((block, key[0].as_py(), *(pack(x[s]) for x, s in zip((grams.tops, grams.nodes, grams.leaves), own, strict=True)),
-                             pack(np.concatenate([x[s] for x, s in zip(counts, own, strict=True)]))))
+            if any(s.start < s.stop for s in own):
+                words, pairs, triples = (x[s] for x, s in zip(grams.names, own, strict=True))
+                rows.append((block, key[0].as_py(), _squeeze(words), _squeeze(pairs), _squeeze(_steps(triples)),
+                             _squeeze(np.concatenate([x[s] for x, s in zip(counts, own, strict=True)]))))
         return pa.table([pa.array(x, pa.binary() if i > 1 else pa.int32()) for i, x in enumerate(zip(*rows, strict=True))],
                         names=[x.split()[0] for x in _ASKED.split(", ")])
 
@@ -191,11 +203,11 @@ def log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
     def score(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         grams = _Grams(table, blocks)
         told = told.sort_by("block")
-        codes = [np.split(unpack(x.as_buffer(), np.uint16), [np.diff(grams.cuts[1])[b]])
-                 for x, b in zip(told["codes"], told["block"].to_pylist(), strict=True)]
-        words, pairs, triples = grams.per_token(np.concatenate([unpack(x.as_buffer(), np.int64) for x in told["words"]]),
-                                                [np.concatenate(x) for x in zip(*codes, strict=True)])
-        pairs, triples = Trie.value(pairs), Trie.value(triples)
+        codes = [np.split(x, [np.diff(grams.cuts[1])[b]])
+                 for x, b in zip(_unsqueeze(told["codes"], np.uint8), told["block"].to_pylist(), strict=True)]
+        words, pairs, triples = grams.per_token([np.concatenate(_unsqueeze(told["words"], np.int64)),
+                                                 *(np.concatenate(x) for x in zip(*codes, strict=True))])
+        pairs, triples = Trie.VALUES[pairs], Trie.VALUES[triples]
         begin, texts = grams.edges[:-1], words[grams.edges[1] - 1]  # each training text has one end, and one start
 
         def before(counts: np.ndarray) -> np.ndarray:
