@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter
@@ -34,18 +35,18 @@ def same(got, want):
     assert Counter(map(tuple, got)) == Counter(want)
 
 
-def without_repeats(rows, cut, size):
+def without_repeats(rows, cut, size, key=tuple):
     """Each row's units, and which of them lie in a run of ``size`` that also starts in a document with a smaller id."""
     units = [(doc, cut(text)) for doc, text in rows]
     first = {}
     for doc, own in units:
         for k in range(len(own) - size + 1):
-            run = tuple(own[k:k + size])
+            run = key(own[k:k + size])
             first[run] = min(doc, first.get(run, doc))
     for doc, own in units:
         gone = bytearray(len(own))
         for k in range(len(own) - size + 1):
-            if first[tuple(own[k:k + size])] < doc:
+            if first[key(own[k:k + size])] < doc:
                 gone[k:k + size] = b"\1" * size
         yield doc, own, gone
 
@@ -84,3 +85,19 @@ def test_shards(spark, tables, rows):
         slots = sorted(r.slot for r in got if r.shard == shard)
         assert slots == list(range(len(slots)))
     assert {r.shard for r in got} <= set(range(8)) and {r.grown_shard for r in got} == {None}
+
+
+def test_repeated_strings(spark, tables, rows):
+    want = [(doc, len(data), sum(gone), len(re.findall(b"\1+", gone)), sha(bytes(x for x, y in zip(data, gone, strict=True) if not y)))
+            for doc, data, gone in without_repeats(rows, str.encode, 50, bytes)]
+    same(jobs.repeated_strings_dropped(spark, tables).collect(), want)
+
+
+def test_text_probabilities(spark, tables, rows):
+    tokens = [(doc, zlib.crc32(str(doc).encode()) % 7 == 2, [*WORD.findall(text.translate(LOWER)), ""]) for doc, text in rows]
+    seen = Counter(x for _, held_out, own in tokens if not held_out for x in own)
+    total = sum(seen.values())
+    got = jobs.text_probabilities(spark, tables).collect()
+    same([r[:5] for r in got], [(doc, held_out, len(own), sum(x in seen for x in own), total) for doc, held_out, own in tokens])
+    base = {doc: sum(math.log10((seen[x] + 1) / (total + len(seen) + 1)) for x in own) for doc, _, own in tokens}
+    assert all(r.base_score == pytest.approx(base[r.doc_id]) for r in got)
