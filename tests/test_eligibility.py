@@ -8,7 +8,7 @@ from matchframe.operators import matching
 from matchframe.schema import SCHEMAS
 
 from .conftest import canon
-from .golden import golden_tables, ts
+from .golden import AS_OF, golden_tables, ts
 
 
 def crowd(spark):
@@ -37,7 +37,7 @@ def test_every_pair_is_found_once_however_many_skills_it_shares(spark):
 
 
 @pytest.mark.parametrize("find", [
-    matching.eligible_requests])
+    matching.eligible_requests, lambda db: matching.interest_matches(db, AS_OF)])
 def test_pairs_are_formed_after_the_last_shuffle(spark, find):
     plan = find(crowd(spark))._jdf.queryExecution().executedPlan().toString()
     last_steps = plan.split("Generate explode")[0]
