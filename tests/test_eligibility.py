@@ -36,8 +36,13 @@ def test_every_pair_is_found_once_however_many_skills_it_shares(spark):
     assert canon(got.collect()) == canon(EXPECTED)
 
 
+def test_those_who_applied_are_left_out(spark):
+    got = matching.eligible_not_applied(crowd(spark), AS_OF).select("volunteer_id", "request_id")
+    assert canon(got.collect()) == canon(p for p in EXPECTED if p not in (("all", 4), ("none", 0)))
+
+
 @pytest.mark.parametrize("find", [
-    matching.eligible_requests, lambda db: matching.interest_matches(db, AS_OF)])
+    matching.eligible_requests, lambda db: matching.eligible_not_applied(db, AS_OF), lambda db: matching.interest_matches(db, AS_OF)])
 def test_pairs_are_formed_after_the_last_shuffle(spark, find):
     plan = find(crowd(spark))._jdf.queryExecution().executedPlan().toString()
     last_steps = plan.split("Generate explode")[0]
