@@ -2,11 +2,12 @@
 
 Requests and applications stream in side by side, in any order and batching.
 The clock is the latest application time that has arrived, so an alert is due
-as soon as any application reaches its time.  Spark's own state joins applicants
-to requests and counts each once.  Every batch adds the new ones to the counts
-stored by the batch before, one row for each request, and writes which alerts
-are new, corrected or withdrawn.  A batch repeated after a failure starts from
-the same counts and replaces what it wrote.
+as soon as any application reaches its time.  Every batch stores its valid
+applications as a table, so that none has to stay in memory, and counts anew
+the applicants of the requests it touches; other counts are taken over from the
+batch before.  It also writes which alerts are new, corrected or withdrawn.  A
+batch repeated after a failure starts from the same tables and replaces what it
+wrote.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from .changelog import stream_source_path
 #: Parts into which the applicants of each request are dealt.
 PARTS = 16
 _COUNTS = "request_id bigint, alert_at timestamp_ntz, number_of_volunteers int, valid_applicants bigint, seen timestamp_ntz"
+_APPLICATION = "request_id bigint, volunteer_id string, modified timestamp_ntz, batch bigint"
 _ALERT = ["alert_at", "number_of_volunteers", "valid_applicants", "open_places"]
 
 
@@ -29,12 +31,25 @@ def read_request_stream(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _due(counts: DataFrame) -> DataFrame:
-    """The alerts that hold for these counts; the row without a request has the clock."""
-    clock = counts.filter("request_id IS NULL").agg(F.max("seen")).first()[0]
+    """The alerts that hold for these counts."""
+    clock = counts.agg(F.max("seen")).first()[0]
     due = counts.filter(F.col("alert_at") <= F.lit(clock).cast("timestamp_ntz"))
     return due.withColumn("open_places", F.col("number_of_volunteers") - F.col("valid_applicants")).filter("open_places > 0").select("request_id", *_ALERT)
 
 
+def _applicants_in_time(applications: DataFrame, requests: DataFrame) -> DataFrame:
+    """(request_id, applicants): those of each request who applied by its ``alert_at``.
+    The applicants of a request are dealt into parts, as one may have very many."""
+    parts = requests.select("request_id", "alert_at", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    return (
+        applications.withColumn("part", F.pmod(F.xxhash64("volunteer_id"), F.lit(PARTS)).cast("int"))
+        .join(parts, ["request_id", "part"])
+        .filter("modified <= alert_at")
+        .select("request_id", "part", "volunteer_id").distinct()
+        .groupBy("request_id").agg(F.count(F.lit(1)).alias("applicants"))
+    )
+
+
 def start_deadline_alerts(requests: DataFrame, apps: DataFrame, path: str, checkpoint: str, days: int = 7) -> StreamingQuery:
     """Write alerts ``days`` days before each request's registration deadline under ``path``.
 
@@ -43,25 +58,21 @@ def start_deadline_alerts(requests: DataFrame, apps: DataFrame, path: str, check
     known = requests.select(
         F.col("id").alias("request_id"), (F.col("register_by_date") - F.expr(f"INTERVAL {days} DAYS")).alias("alert_at"), "number_of_volunteers"
     ).filter("alert_at IS NOT NULL AND number_of_volunteers IS NOT NULL")
-    in_time = (
-        apps.filter("is_valid AND request_id IS NOT NULL AND volunteer_id IS NOT NULL")
-        .select("request_id", "volunteer_id", "modified", F.pmod(F.xxhash64("volunteer_id"), F.lit(PARTS)).cast("int").alias("part"))
-        .join(known.select("request_id", "alert_at", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")), ["request_id", "part"])
-        .filter("modified <= alert_at")
-        .dropDuplicates(["request_id", "volunteer_id"])
-    )
-    news = (
-        in_time.select("request_id", F.lit(1).cast("long").alias("valid_applicants"))
-        .unionByName(known, allowMissingColumns=True)
-        .unionByName(apps.select(F.col("modified").alias("seen")), allowMissingColumns=True)
-    )
+    news = known.unionByName(apps.select("request_id", "volunteer_id", "modified", "is_valid"), allowMissingColumns=True)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch.filter("is_valid AND request_id IS NOT NULL AND volunteer_id IS NOT NULL AND modified IS NOT NULL").select(
+            "request_id", "volunteer_id", "modified").write.mode("overwrite").parquet(f"{path}/applications/batch={batch_id}")
         before = spark.read.schema(_COUNTS).parquet(f"{path}/counts/{batch_id - 1}") if batch_id else spark.createDataFrame([], _COUNTS)
-        counts = before.unionByName(batch).groupBy("request_id").agg(
-            F.max("alert_at").alias("alert_at"), F.max("number_of_volunteers").alias("number_of_volunteers"),
-            F.coalesce(F.sum("valid_applicants"), F.lit(0)).alias("valid_applicants"), F.max("seen").alias("seen"))
+        touched = batch.select("request_id", "alert_at", "number_of_volunteers", F.col("modified").alias("seen"), F.lit(True).alias("touched"))
+        merged = before.unionByName(touched, allowMissingColumns=True).groupBy("request_id").agg(
+            *[F.max(c).alias(c) for c in ("alert_at", "number_of_volunteers", "valid_applicants", "seen", "touched")])
+        applicants = _applicants_in_time(
+            spark.read.schema(_APPLICATION).parquet(f"{path}/applications"), merged.filter("touched AND alert_at IS NOT NULL"))
+        valid = F.when(F.col("touched"), F.coalesce("applicants", F.lit(0))).otherwise(F.col("valid_applicants"))
+        counts = merged.join(applicants, "request_id", "left").select(
+            "request_id", "alert_at", "number_of_volunteers", valid.alias("valid_applicants"), "seen")
         counts.write.mode("overwrite").parquet(f"{path}/counts/{batch_id}")
         old, new = _due(before), _due(spark.read.schema(_COUNTS).parquet(f"{path}/counts/{batch_id}"))
         change = F.when(F.col("old").isNull(), "raised").when(F.col("new").isNull(), "withdrawn").otherwise("corrected")

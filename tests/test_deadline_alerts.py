@@ -41,3 +41,17 @@ def test_each_alert_is_raised_once_and_corrected_by_late_rows(spark, scratch):
     deliver("volunteer_application", (7, 1, "c", day(2), True), (8, 4, "f", day(3), True), (9, None, None, None, True))
     assert run()[2:] == [(1, 1, 1, "withdrawn"), (4, 2, 1, "corrected")]
     assert [tuple(r) for r in current_alerts(spark, f"{scratch}/out").collect()] == [(4, day(4), 3, 2, 1)]
+
+
+def test_applications_are_not_kept_in_memory(spark, scratch):
+    for table, row in {
+        "request": (1, None, None, 2, None, None, None, day(17)),
+        "volunteer_application": (1, 1, "a", day(10), True),
+    }.items():
+        spark.createDataFrame([row], SCHEMAS[table]).write.parquet(f"{scratch}/{table}")
+    query = start_deadline_alerts(
+        read_request_stream(spark, f"{scratch}/request"), read_application_stream(spark, f"{scratch}/volunteer_application"),
+        f"{scratch}/out", f"{scratch}/checkpoint")
+    await_all(query)
+    assert [r.valid_applicants for r in current_alerts(spark, f"{scratch}/out").collect()] == [1]
+    assert all(not progress["stateOperators"] for progress in query.recentProgress)
