@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 from matchframe import jobs
-from matchframe.operators import staffing
+from matchframe.operators import invitations, staffing
 from matchframe.operators.assignment import capacity_assignment
 from matchframe.operators.scoring import match_score_documented
+from matchframe.schema import SCHEMAS
 from matchframe.tables import Tables
 
 from .golden import A, golden_tables
@@ -53,6 +55,34 @@ def test_invitations_go_to_fitting_volunteers_only(spark):
     assert staffing.shortfall_invitations(without, "2024-06-09").count() == 0
 
 
+def test_invitations_keep_only_the_best_of_each_crowd(spark, monkeypatch):
+    draw = random.Random(3)
+    people, skills, requests = [f"v{i:02}" for i in range(40)], ["Cook", "Drive", "Medic"], range(1, 9)
+    held = {(v, s) for v in people for s in skills if draw.random() < 0.6}
+    served = {(v, c) for v in people for c in (1, 2) if draw.random() < 0.7}
+    located = {(i, c) for i in requests for c in (1, 2) if draw.random() < 0.8}
+    applied = {(i, v) for i in requests for v in people if draw.random() < 0.1}
+    rows = {
+        "volunteer": [(v, None, None, v, None, None, draw.choice([None, 0, 300, 700])) for v in people],
+        "request": [(i, draw.choice(["Food help needed", "Other"]), None, None, None, None, None, None) for i in requests],
+        "interest": [("FoodHelp",)],
+        "interest_assignment": [("FoodHelp", v) for v in people if draw.random() < 0.5],
+        "volunteer_application": [(n, i, v, None, False) for n, (i, v) in enumerate(sorted(applied))],
+        "request_skill": [(i, s, 3, draw.choice([None, 0, 2])) for i in requests for s in skills[:2]],
+        "skill_assignment": sorted(held), "volunteer_range": sorted(served), "request_location": sorted(located),
+    }
+    db = Tables({n: spark.createDataFrame(r, SCHEMAS[n]) for n, r in rows.items()})
+    near = {(i, v) for i, c in located for v, d in served if c == d} - applied
+    scored = match_score_documented(db, pairs=spark.createDataFrame(sorted(near), "request_id long, volunteer_id string"))
+    best = sorted((r.request_id, -round(r.final_score, 9), r.volunteer_id) for r in scored.collect())
+    expected = {(i, s, 3, 3, v) for i in requests for s in skills[:2]
+                for v in [v for j, _, v in best if j == i and (v, s) in held][:3]}
+    # Small crowds, so that each city has several.
+    monkeypatch.setattr(invitations, "CROWD", 5)
+    got = [tuple(r) for r in invitations.best_fitting(db, staffing.skill_shortfall_rows(db)).collect()]
+    assert got and len(got) == len(expected) and set(got) == expected
+
+
 def test_duty_roster_keeps_head_counts_and_double_books_nobody(spark, data_root):
     path = f"{data_root}/odd"
     roster = jobs.duty_roster(spark, path).collect()
