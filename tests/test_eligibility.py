@@ -41,6 +41,12 @@ def test_those_who_applied_are_left_out(spark):
     assert canon(got.collect()) == canon(p for p in EXPECTED if p not in (("all", 4), ("none", 0)))
 
 
+def test_applicants_from_other_cities_get_no_skill_pairs(spark):
+    plan = matching.eligible_not_applied(crowd(spark), AS_OF)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line and "volunteer_id#" in line]
+    assert joins and all("city_id#" in line for line in joins)
+
+
 @pytest.mark.parametrize("find", [
     matching.eligible_requests, lambda db: matching.eligible_not_applied(db, AS_OF), lambda db: matching.interest_matches(db, AS_OF)])
 def test_pairs_are_formed_after_the_last_shuffle(spark, find):
