@@ -63,6 +63,23 @@ def test_capacity_and_overlap_are_enforced(spark):
     assert len({v for r, v, _, _ in got if r == 1}) <= 1
 
 
+def test_sure_places_of_a_volunteer_are_given_in_one_round(spark, monkeypatch):
+    # Made-up rows: one volunteer, eight requests with room for all, each day between days taken before.
+    from matchframe.operators import assignment
+
+    rounds, stored = [], assignment.stored
+    monkeypatch.setattr(assignment, "stored", lambda df, purpose: rounds.append(purpose) or stored(df, purpose))
+    db = golden_tables(spark)
+    days = [1, 27, 14, 7, 20, 3, 10, 14]
+    requests = [(i, "food help needed", 1, 1, 1, dt.datetime(2024, 7, d), dt.datetime(2024, 7, d, 12), dt.datetime(2024, 6, 20))
+                for i, d in enumerate(days, start=1)]
+    apps = [(i, i, "a", dt.datetime(2024, 6, 1), True) for i in range(1, 9)]
+    db = (db.with_table("request", spark.createDataFrame(requests, db.raw("request").schema))
+          .with_table("volunteer_application", spark.createDataFrame(apps, db.raw("volunteer_application").schema)))
+    assert len(check(db)) == 7
+    assert rounds.count("judged") == 1
+
+
 def test_an_updated_roster_moves_nobody(spark, data_root, scratch):
     db = Tables.read_parquet(spark, f"{data_root}/odd")
     early = db.with_table("volunteer_application", db.raw("volunteer_application").filter("modified < '2025-03-01'"))
