@@ -105,3 +105,10 @@ def test_workbook_keeps_empty_sheets_and_large_ids(spark, scratch):
     frames = read_workbooks(spark, scratch)
     assert frames["skill"].schema == SCHEMAS["skill"] and frames["skill"].count() == 0
     assert [r.id for r in frames["city"].orderBy("name").collect()] == [9007199254740993, 7, None]
+
+
+def test_rows_are_sent_to_their_key_only_once(spark, capsys):
+    from matchframe.sources.ingest import _classify
+
+    _classify(golden_tables(spark).raw("city"), "city", {}).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
